@@ -22,3 +22,13 @@ def is_bad_date(c: ColumnOrName) -> Column:
     """True for a non-NULL value that ``strict_iso_date`` cannot read."""
     v = as_col(c)
     return v.isNotNull() & strict_iso_date(v).isNull()
+
+
+def utc_day(c: ColumnOrName) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(c)) / 86_400_000_000).cast("int"))
+
+
+def utc_month(c: ColumnOrName) -> Column:
+    """The UTC month of a timestamp written ``yyyy-MM``."""
+    return F.date_format(utc_day(c), "yyyy-MM")

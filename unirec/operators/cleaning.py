@@ -71,12 +71,13 @@ def clean_delivery(staged: DataFrame, as_of: datetime | None = None, keep_raw_ta
     )
 
 
-def clean_registry(staged: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def clean_registry(staged: DataFrame, as_of: datetime | None = None, keep_raw_tax_id: bool = False) -> DataFrame:
     """Tax register: shared column names, upper-cased text, trimmed tax id and postal masks.
 
     The street prefix rule is not applied: the register already spells ``RUA`` out. The
-    surrogate key hashes the masked tax id.
+    surrogate key hashes the masked tax id. ``keep_raw_tax_id`` appends the tax id as given.
     """
+    raw = [F.col("cnpj").alias("raw_cnpj")] if keep_raw_tax_id else []
     masked = mask_tax_id("cnpj", trim_first=True)
     return staged.select(
         surrogate_key(masked).alias("sk_rfb"),
@@ -96,4 +97,5 @@ def clean_registry(staged: DataFrame, as_of: datetime | None = None) -> DataFram
         F.col("data_abertura"),
         F.lit("rfb").alias("origin"),
         audit_stamp(as_of).alias("processed_at"),
+        *raw,
     )

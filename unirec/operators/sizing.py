@@ -1,0 +1,16 @@
+"""Broadcasting only inputs whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to the planner.
+
+    The count reads at most ``max_rows + 1`` rows. Above the bound the join falls back to a
+    shuffle join, so a reference list that unexpectedly grows cannot exhaust executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

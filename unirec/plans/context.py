@@ -11,6 +11,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unirec.operators import cleaning, staging
 from unirec.operators.consolidation import DEFAULT, company_records
@@ -27,8 +28,11 @@ class SourceBuild:
         as_of: datetime | None = None,
         warehouse: Warehouse | None = None,
         run_id: str | None = None,
+        before: datetime | None = None,
     ):
+        """``before`` keeps only extract rows with ``extracted_at`` earlier than it (a past state)."""
         self.spark = spark
+        self.before = before
         self.source_dir = source_dir
         self.as_of = as_of
         self.run_id = run_id
@@ -42,7 +46,10 @@ class SourceBuild:
 
     # -- raw and snapshots ---------------------------------------------------------------
     def extract(self, origin: str) -> DataFrame:
-        return read_extract(self.spark, self.source_dir, SOURCES[origin].table)
+        df = read_extract(self.spark, self.source_dir, SOURCES[origin].table)
+        if self.before is not None:
+            df = df.where(F.col("extracted_at") < F.lit(self.before))
+        return df
 
     def activity_codes(self) -> DataFrame:
         return read_activity_codes(self.spark, self.source_dir)
@@ -67,7 +74,7 @@ class SourceBuild:
             return cleaning.clean_places(st, self.as_of)
         if origin == DELIVERY.origin:
             return cleaning.clean_delivery(st, self.as_of, keep_raw_tax_id=keep_raw_tax_id)
-        return cleaning.clean_registry(st, self.as_of)
+        return cleaning.clean_registry(st, self.as_of, keep_raw_tax_id=keep_raw_tax_id)
 
     def places(self) -> DataFrame:
         return self.cleaned(PLACES.origin)

@@ -7,15 +7,30 @@ warehouse of that folder (see :mod:`unirec.sources.warehouse`) and return what w
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unirec.operators import consolidation as C
 from unirec.operators import linkage as L
 from unirec.operators import publish as G
+from unirec.operators import clusters as K
+from unirec.operators import reports as R
+from unirec.operators import sampling as S
 from unirec.operators import staging
 from unirec.operators.snapshot import merge_into_snapshot
+from unirec.plans import refresh
 from unirec.plans.context import SourceBuild
-from unirec.sources.extracts import DELIVERY, PLACES, REGISTRY, SourceSpec
+from unirec.sources.extracts import (
+    DELIVERY,
+    PLACES,
+    REGISTRY,
+    SourceSpec,
+    read_extract,
+    read_extract_in_arrival_order,
+)
+from unirec.sources.extracts import ingest_raw_sources as ingest
 from unirec.sources.warehouse import Warehouse
 
 
@@ -141,9 +156,7 @@ def orphan_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 def tax_ids_not_in_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store tax ids the register lacks, with the stores and raw spellings carrying each."""
     b = SourceBuild(spark, source_dir)
-    from unirec.sources.extracts import DELIVERY as D
-
-    return L.tax_ids_not_in_registry(b.cleaned(D.origin, keep_raw_tax_id=True), b.registry())
+    return L.tax_ids_not_in_registry(b.cleaned(DELIVERY.origin, keep_raw_tax_id=True), b.registry())
 
 
 # -- consolidation and gold --------------------------------------------------------------------
@@ -197,4 +210,269 @@ def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold(spark, source_dir, "coverage", lambda r: G.coverage_report(C.company_links(r)))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "Warehouse"}]
+# -- profiles and reports -----------------------------------------------------------------------
+def source_counts_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records per source and cleaned city."""
+    b = SourceBuild(spark, source_dir)
+    return R.source_counts_by_city(b.places(), b.delivery(), b.registry())
+
+
+def activity_section_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry companies per activity section and status."""
+    b = SourceBuild(spark, source_dir)
+    return R.activity_section_profile(b.registry(), b.activity_codes())
+
+
+def openings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies opened per year and state, with how many are active or closed."""
+    return R.openings_by_year(SourceBuild(spark, source_dir).registry())
+
+
+def rating_summary_by_place_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing counts and rating statistics per place type and city."""
+    return R.rating_summary_by_place_type(SourceBuild(spark, source_dir).places())
+
+
+def delivery_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per category and city, with tax id and coordinate coverage."""
+    return R.delivery_category_mix(SourceBuild(spark, source_dir).cleaned(DELIVERY.origin, keep_raw_tax_id=True))
+
+
+def coverage_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source overlap of the link rows per city."""
+    return R.coverage_by_city(SourceBuild(spark, source_dir).records())
+
+
+def unmatched_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records left alone by the consolidation, per source and city: a manual-linking worklist."""
+    b = SourceBuild(spark, source_dir)
+    recs = b.records()
+    p, d, r = b.stored_silver_inputs
+    return R.unmatched_by_source(recs, p, d, r)
+
+
+def link_rule_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per linking rule class and the part A rows they produce."""
+    b = SourceBuild(spark, source_dir)
+    recs = b.records()
+    p, d, r = b.stored_silver_inputs
+    loc = L.link_stores_to_places_by_location(d, p)
+    adr = L.link_stores_to_places_by_address(L.stores_with_registry(d, r), p)
+    return R.link_rule_contribution(loc, adr, recs)
+
+
+def place_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listing with its part A and part B rows: vanished, doubled or once."""
+    b = SourceBuild(spark, source_dir)
+    recs = b.records()
+    return R.place_accounting(b.stored_silver_inputs[0], recs)
+
+
+def inactive_registry_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and orphan listings linked to registry rows that are not active."""
+    b = SourceBuild(spark, source_dir)
+    p, d, r = b.places(), b.delivery(), b.registry()
+    best = L.best_registry_match_per_orphan_place(L.best_registry_match(L.orphan_places(L.places_with_usage(d, p)), r))
+    return R.inactive_registry_links(L.link_stores_to_registry(d, r), best, r)
+
+
+def postal_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store-registry pairs linked by tax id whose postal codes differ."""
+    b = SourceBuild(spark, source_dir)
+    return R.postal_code_conflicts(L.stores_with_registry(b.delivery(), b.registry()))
+
+
+def shared_tax_id_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax ids claimed by several stores, with their registry status."""
+    b = SourceBuild(spark, source_dir)
+    return R.shared_tax_id_stores(b.delivery(), b.registry())
+
+
+def coordinate_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points shared by several listings and stores, with the location links they make."""
+    b = SourceBuild(spark, source_dir)
+    return R.coordinate_collisions(b.places(), b.delivery())
+
+
+def duplicate_place_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of listings at one point with the same street and number."""
+    return R.duplicate_place_listings(SourceBuild(spark, source_dir).places())
+
+
+def address_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 addresses with most registry rows and the fan-out they cause."""
+    b = SourceBuild(spark, source_dir)
+    return R.address_hotspots(b.registry(), b.places())
+
+
+def unknown_activity_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity codes of the register missing from the code list."""
+    b = SourceBuild(spark, source_dir)
+    return R.unknown_activity_codes(b.snapshot(REGISTRY.origin), b.activity_codes())
+
+
+def activity_description_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry rows whose activity text differs from the code list."""
+    b = SourceBuild(spark, source_dir)
+    return R.activity_description_mismatches(b.snapshot(REGISTRY.origin), b.activity_codes())
+
+
+def _per_source(spark: SparkSession, source_dir: str, make) -> DataFrame:
+    b = SourceBuild(spark, source_dir)
+    out = None
+    for spec in (PLACES, DELIVERY, REGISTRY):
+        part = make(b.extract(spec.origin), spec)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def repeated_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: verbatim repeats, keys, re-extracted keys and most versions of a key."""
+    return _per_source(spark, source_dir, R.repeated_rows_report)
+
+
+def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: rows at raw load, after removing repeats, and in the snapshot."""
+    return _per_source(spark, source_dir, R.row_count_reconciliation)
+
+
+def store_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last extract time of each store."""
+    return R.store_first_seen(SourceBuild(spark, source_dir).extract(DELIVERY.origin))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rows per source and UTC day, with the greatest lateness in seconds."""
+    out = None
+    for spec in (PLACES, DELIVERY, REGISTRY):
+        part = R.late_arrivals(read_extract_in_arrival_order(spark, source_dir, spec.table), spec.origin)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def registry_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity periods of each tax id's registration status."""
+    return R.registry_status_history(SourceBuild(spark, source_dir).extract(REGISTRY.origin))
+
+
+def standardize_tax_ids_digits_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and registry tax ids repaired to digits only before masking."""
+    b = SourceBuild(spark, source_dir)
+    return R.standardize_tax_ids_digits_only(b.snapshot(DELIVERY.origin), b.snapshot(REGISTRY.origin))
+
+
+def digits_only_match_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and registry rows matched with today's masks and with digits-only repair."""
+    b = SourceBuild(spark, source_dir)
+    return R.digits_only_match_gain(b.snapshot(DELIVERY.origin), b.snapshot(REGISTRY.origin))
+
+
+def standardize_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One address table across the three sources, each standardised by its cleaning job."""
+    b = SourceBuild(spark, source_dir)
+    reg = b.cleaned(REGISTRY.origin, keep_raw_tax_id=True).withColumnRenamed("raw_cnpj", "record_key")
+    return R.standardize_addresses(b.places(), b.delivery(), reg)
+
+
+def validate_source_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine list of snapshot records with unusable linking fields, written as a table."""
+    b = SourceBuild(spark, source_dir)
+    out = R.validate_source_records(
+        b.snapshot(PLACES.origin), b.snapshot(DELIVERY.origin), b.snapshot(REGISTRY.origin), b.activity_codes()
+    )
+    return b.warehouse.write(out, "silver", "quarantine")
+
+
+# Start of the second half of the extract year: the mid-year state of the consolidation.
+MID_YEAR = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
+
+def company_id_churn(spark: SparkSession, source_dir: str, before: datetime = MID_YEAR) -> DataFrame:
+    """Company ids that appear or disappear between the state before ``before`` and now."""
+    old = C.company_links(SourceBuild(spark, source_dir, before=before).records(stored=False))
+    new = C.company_links(SourceBuild(spark, source_dir).records(stored=False))
+    return R.company_id_churn(old, new)
+
+
+def approx_distinct_keys_per_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct keys per source and month; mergeable sketches are stored beside."""
+    b = SourceBuild(spark, source_dir)
+    parts = [S.approx_distinct_keys(b.extract(s.origin), s.key, s.origin) for s in (PLACES, DELIVERY, REGISTRY)]
+    sketches = b.warehouse.write(parts[0].unionByName(parts[1]).unionByName(parts[2]), "gold", "key_sketches")
+    return sketches.drop("sketch")
+
+
+def approx_rating_quantiles_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of ratings per city."""
+    return S.approx_rating_quantiles(SourceBuild(spark, source_dir).places())
+
+
+def sampled_link_review(spark: SparkSession, source_dir: str, seed: int = 20260101, fraction: float = 0.01) -> DataFrame:
+    """A reproducible 1% sample of the link rows for manual review."""
+    return S.bernoulli_sample(C.company_links(SourceBuild(spark, source_dir).records()), fraction, seed)
+
+
+def _cluster_graph(b: SourceBuild) -> tuple[DataFrame, DataFrame]:
+    p, d, r = b.stored_silver_inputs
+    def node(prefix: str, c: str):
+        return F.concat(F.lit(prefix), F.col(c))
+
+    nodes = (
+        d.select(node("ifood:", "slug").alias("node"))
+        .unionByName(p.select(node("google:", "cid").alias("node")))
+        .unionByName(r.select(node("rfb:", "sk_rfb").alias("node")))
+    )
+    sr = L.stores_with_registry(d, r)
+    e1 = sr.where(F.col("r_sk_rfb").isNotNull()).select(
+        node("ifood:", "s_slug").alias("src"), node("rfb:", "r_sk_rfb").alias("dst"))
+    loc = L.link_stores_to_places_by_location(d, p).where("matched")
+    e2 = loc.select(node("ifood:", "slug").alias("src"), node("google:", "cid").alias("dst"))
+    adr = L.link_stores_to_places_by_address(sr, p).where("matched")
+    e3 = adr.select(node("ifood:", "slug").alias("src"), node("google:", "cid").alias("dst"))
+    best = L.best_registry_match_per_orphan_place(L.best_registry_match(L.orphan_places(L.places_with_usage(d, p)), r))
+    e4 = best.where("has_rfb").select(node("google:", "cid").alias("src"), node("rfb:", "sk_rfb").alias("dst"))
+    return nodes, e1.unionByName(e2).unionByName(e3).unionByName(e4)
+
+
+def transitive_company_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of all exact links: one row per record with its cluster."""
+    b = SourceBuild(spark, source_dir)
+    nodes, edges = _cluster_graph(b)
+    return b.warehouse.write(K.connected_components(nodes, edges), "gold", "company_clusters")
+
+
+def cluster_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many clusters of each size, and how many mix sources."""
+    return K.cluster_size_distribution(transitive_company_clusters(spark, source_dir))
+
+
+# -- refreshes ---------------------------------------------------------------------------------
+def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy each extract into its raw table and report the rows written per source."""
+    return ingest(spark, source_dir, Warehouse.for_sources(spark, source_dir))
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every layer from the extracts; returns the coverage report."""
+    return refresh.full_refresh(spark, source_dir)
+
+
+def refresh_selected_layers(spark: SparkSession, source_dir: str, layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
+    """Rebuild only the chosen layers from the stored layer below; returns the coverage report.
+
+    When the folder's warehouse has no stored raw layer yet, it is built first.
+    """
+    wh = Warehouse.for_sources(spark, source_dir)
+    if "raw" not in layers and not wh.exists("raw", f"snapshot_{REGISTRY.table}"):
+        refresh.Refresh(spark, source_dir, wh).run(("raw",))
+    return refresh.refresh_layers(spark, wh, layers, source_dir=source_dir)
+
+
+def consolidation_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-table checks of a full refresh's gold tables; the refresh fails if one breaks."""
+    wh = Warehouse.for_sources(spark, source_dir)
+    out = refresh.Refresh(spark, source_dir, wh).run()
+    return out["checks"]
+
+
+

@@ -1,0 +1,63 @@
+"""A snapshot table that is merged in place, rewriting only the key buckets that changed.
+
+Rows are stored partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. A merge finds the
+keys a batch inserts or replaces, and rewrites only the buckets holding them with Spark's
+dynamic partition overwrite; every other bucket's files stay untouched. The rewritten
+buckets are first staged in a folder of the same run, because Spark cannot overwrite a path
+it is reading.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from unirec.operators.snapshot import incremental_merge, latest_per_key
+
+BUCKET = "_bucket"
+
+
+class BucketedSnapshot:
+    def __init__(self, spark: SparkSession, path: str, key: str, ts: str = "extracted_at", buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.ts = ts
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
+
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Store the latest row per key of ``rows`` as a new table (the path must not exist)."""
+        snap = latest_per_key(rows, self.key, self.ts).withColumn(BUCKET, self._bucket())
+        snap.write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def merge(self, batch: DataFrame, staging_path: str) -> DataFrame:
+        """Upsert ``batch``; returns the whole merged snapshot with ``changed`` per row.
+
+        ``staging_path`` is a fresh folder for this merge's rewritten buckets.
+        """
+        stored = self.read()
+        merged = incremental_merge(stored, batch.select(*stored.columns), self.key, self.ts).withColumn(
+            BUCKET, self._bucket()
+        )
+        touched = merged.where("changed").select(BUCKET).distinct()
+        merged.join(touched, BUCKET, "left_semi").write.mode("errorifexists").parquet(staging_path)
+        staged = self.spark.read.parquet(staging_path)
+        (
+            staged.drop("changed")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        flags = staged.where("changed").select(F.col(self.key).alias("_k"), F.lit(True).alias("_changed"))
+        now = self.read()
+        return now.join(flags, now[self.key] == flags["_k"], "left").select(
+            *now.columns, F.coalesce(F.col("_changed"), F.lit(False)).alias("changed")
+        )
