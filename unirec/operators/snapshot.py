@@ -1,27 +1,28 @@
 """Current snapshots of re-extracted sources: one row per natural key, latest extract wins.
 
-The latest row per key is found with a grouped ``max`` over a struct whose first field is
-the extract time. That is an aggregate, so Spark combines map-side before the shuffle: a
-key holding a third of all rows sends one candidate per task, not all its rows, to a single
-reducer. The remaining fields break ties deterministically, so verbatim repeats count once
-and the result does not depend on batch boundaries or arrival order.
+The latest row per key is ``row_number() = 1`` over the key ordered by extract time. Catalyst
+plans that as a ``WindowGroupLimit`` on both sides of the shuffle, so each map task sends at
+most one row per key: a key holding a third of all rows costs one row per task, not all its
+rows in one reducer. Unlike an aggregate over a struct of all columns, the window lets
+column pruning reach the Parquet scan, so a job using three columns reads three columns.
+Rows equal in key and extract time are copies of one another, which makes the pick
+deterministic whatever the batch boundaries or arrival order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str = "extracted_at") -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``ts``, all columns as given."""
-    others = [c for c in df.columns if c not in (key, ts)]
-    best = F.max(F.struct(F.col(ts).alias(ts), *[F.col(c) for c in others])).alias("_best")
+    w = Window.partitionBy(key).orderBy(F.col(ts).desc())
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(best)
-        .select(*[(F.col(key) if c == key else F.col(f"_best.{c}")).alias(c) for c in df.columns])
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
 
 
