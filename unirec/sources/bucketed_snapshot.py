@@ -37,12 +37,21 @@ class BucketedSnapshot:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
+    def read_or_none(self) -> DataFrame | None:
+        """The stored rows, or None before the first merge has committed anything."""
+        try:
+            return self.read()
+        except Exception:  # the folder does not exist yet
+            return None
+
     def merge(self, batch: DataFrame, staging_path: str) -> DataFrame:
         """Upsert ``batch``; returns the whole merged snapshot with ``changed`` per row.
 
         ``staging_path`` is a fresh folder for this merge's rewritten buckets.
         """
-        stored = self.read()
+        stored = self.read_or_none()
+        if stored is None:
+            stored = batch.limit(0)
         merged = incremental_merge(stored, batch.select(*stored.columns), self.key, self.ts).withColumn(
             BUCKET, self._bucket()
         )
@@ -61,3 +70,24 @@ class BucketedSnapshot:
         return now.join(flags, now[self.key] == flags["_k"], "left").select(
             *now.columns, F.coalesce(F.col("_changed"), F.lit(False)).alias("changed")
         )
+
+    def merge_replace(self, rows: DataFrame, staging_path: str) -> DataFrame:
+        """Replace the stored row of every key in ``rows`` (no time comparison) and insert new keys."""
+        stored = self.read_or_none()
+        fresh = rows.withColumn(BUCKET, self._bucket())
+        touched = fresh.select(BUCKET).distinct()
+        if stored is None:
+            keep = fresh
+        else:
+            old = stored.withColumn(BUCKET, self._bucket()).join(touched, BUCKET, "left_semi")
+            old = old.join(rows.select(self.key), self.key, "left_anti")
+            keep = old.unionByName(fresh)
+        keep.write.mode("errorifexists").parquet(staging_path)
+        staged = self.spark.read.parquet(staging_path)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        return self.read()
