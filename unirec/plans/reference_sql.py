@@ -39,7 +39,7 @@ REFERENCE_SQL: dict[str, str] = {
     "snapshot_tax_registry": _over_sources("SELECT * FROM snap_registry"),
     "clean_places": _over_sources("SELECT * FROM clean_places"),
     "clean_delivery": _over_sources("SELECT * EXCLUDE (raw_cnpj) FROM clean_delivery"),
-    "clean_registry": _over_sources("SELECT * FROM clean_registry"),
+    "clean_registry": _over_sources("SELECT * EXCLUDE (raw_cnpj) FROM clean_registry"),
     "link_stores_to_registry": _over_sources(
         "SELECT s.slug, s.cnpj AS store_cnpj, r.cnpj AS registry_cnpj, r.sk_rfb, r.cnpj IS NOT NULL AS has_rfb "
         "FROM clean_delivery s LEFT JOIN clean_registry r ON s.cnpj = r.cnpj"
@@ -118,6 +118,193 @@ REFERENCE_SQL: dict[str, str] = {
     ),
 }
 
+
+REFERENCE_SQL.update({
+    "source_counts_by_city": _over_sources(
+        "SELECT source, city, count(*) AS records FROM ("
+        "SELECT 'google' AS source, city FROM clean_places UNION ALL SELECT 'ifood', city FROM clean_delivery "
+        "UNION ALL SELECT 'rfb', city FROM clean_registry) GROUP BY source, city"
+    ),
+    "activity_section_profile": _over_sources(
+        "SELECT a.section, r.status, count(*) AS companies, count(r.name) AS with_trading_name "
+        "FROM clean_registry r LEFT JOIN activity_codes a ON r.cnae_principal = a.cnae_code GROUP BY a.section, r.status"
+    ),
+    "openings_by_year": _over_sources(
+        "SELECT CAST(year(data_abertura) AS INTEGER) AS year, state, count(*) AS opened, "
+        "count(*) FILTER (WHERE status = 'ATIVA') AS active, count(*) FILTER (WHERE status = 'BAIXADA') AS closed "
+        "FROM clean_registry WHERE data_abertura IS NOT NULL GROUP BY 1, 2"
+    ),
+    "rating_summary_by_place_type": _over_sources(
+        "SELECT place_type, city, count(*) AS listings, count(rating) AS rated, avg(rating) AS avg_rating, "
+        "sum(rating_count) AS total_reviews, count(*) FILTER (WHERE upper(is_operational) = 'TRUE') AS operational "
+        "FROM clean_places GROUP BY place_type, city"
+    ),
+    "delivery_category_mix": _over_sources(
+        "SELECT category, city, count(*) AS stores, "
+        "count(*) FILTER (WHERE raw_cnpj IS NOT NULL AND trim(raw_cnpj, ' ') <> '') AS with_tax_id, "
+        "count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS with_coordinates "
+        "FROM clean_delivery GROUP BY category, city"
+    ),
+    "coverage_by_city": _over_sources(
+        "SELECT address_city AS city, count(*) AS total_companies, count(sk_ifood) AS total_ifood, "
+        "count(sk_google) AS total_google, count(sk_rfb) AS total_rfb, "
+        "count(*) FILTER (WHERE sk_ifood IS NOT NULL AND sk_google IS NOT NULL AND sk_rfb IS NOT NULL) AS in_all_three "
+        "FROM records GROUP BY address_city",
+        with_records=True,
+    ),
+    "unmatched_by_source": _over_sources(
+        "SELECT source, city, count(*) AS alone FROM ("
+        " SELECT 'ifood' AS source, d.city FROM clean_delivery d WHERE d.sk_ifood IN ("
+        "  SELECT sk_ifood FROM records WHERE sk_ifood IS NOT NULL GROUP BY sk_ifood"
+        "  HAVING bool_and(sk_google IS NULL AND sk_rfb IS NULL))"
+        " UNION ALL SELECT 'google', p.city FROM clean_places p WHERE p.sk_google IN ("
+        "  SELECT sk_google FROM records WHERE sk_google IS NOT NULL GROUP BY sk_google"
+        "  HAVING bool_and(sk_ifood IS NULL AND sk_rfb IS NULL))"
+        " UNION ALL SELECT 'rfb', r.city FROM clean_registry r WHERE r.sk_rfb IN ("
+        "  SELECT sk_rfb FROM records WHERE sk_rfb IS NOT NULL GROUP BY sk_rfb"
+        "  HAVING bool_and(sk_ifood IS NULL AND sk_google IS NULL))"
+        ") GROUP BY source, city",
+        with_records=True,
+    ),
+    "link_rule_contribution": _over_sources(
+        "SELECT rule_class, count(*) AS stores, CAST(coalesce(sum(n), 0) AS BIGINT) AS fanout_rows FROM ("
+        " SELECT s.slug, CASE WHEN loc AND adr THEN 'both' WHEN loc THEN 'location_only' "
+        "  WHEN adr THEN 'address_only' ELSE 'neither' END AS rule_class, f.n FROM ("
+        "  SELECT d.slug,"
+        "   EXISTS (SELECT 1 FROM clean_places p WHERE p.latitude = d.latitude AND p.longitude = d.longitude) AS loc,"
+        "   EXISTS (SELECT 1 FROM clean_registry r JOIN clean_places p ON p.street_name = r.street_name "
+        "     AND p.street_number = r.street_number WHERE r.cnpj = d.cnpj) AS adr"
+        "  FROM clean_delivery d) s"
+        " LEFT JOIN (SELECT ifood_slug, count(*) AS n FROM records WHERE origin = 'ifood' GROUP BY ifood_slug) f"
+        "  ON f.ifood_slug = s.slug"
+        ") GROUP BY rule_class",
+        with_records=True,
+    ),
+    "place_accounting": _over_sources(
+        "SELECT p.cid, coalesce(a, 0) AS part_a_rows, coalesce(b, 0) AS part_b_rows, "
+        "CASE WHEN coalesce(a, 0) = 0 AND coalesce(b, 0) = 0 THEN 'vanished' "
+        "WHEN coalesce(a, 0) > 0 AND coalesce(b, 0) > 0 THEN 'doubled' ELSE 'once' END AS status "
+        "FROM clean_places p LEFT JOIN (SELECT google_cid, count(*) FILTER (WHERE origin = 'ifood') AS a, "
+        "count(*) FILTER (WHERE origin = 'google') AS b FROM records GROUP BY google_cid) c ON c.google_cid = p.cid",
+        with_records=True,
+    ),
+    "inactive_registry_links": _over_sources(
+        "SELECT DISTINCT l.source, l.record_key, l.registry_cnpj, r.status FROM ("
+        " SELECT 'ifood' AS source, s.slug AS record_key, r.cnpj AS registry_cnpj FROM clean_delivery s "
+        "  JOIN clean_registry r ON s.cnpj = r.cnpj"
+        " UNION SELECT 'google', cid, w_cnpj FROM best WHERE w_cnpj IS NOT NULL"
+        ") l JOIN clean_registry r ON r.cnpj = l.registry_cnpj WHERE r.status IS NULL OR r.status <> 'ATIVA'",
+        with_records=True,
+    ),
+    "postal_code_conflicts": _over_sources(
+        "SELECT DISTINCT s.slug, r.cnpj AS registry_cnpj, s.zipcode AS store_postal_code, r.cep AS registry_postal_code "
+        "FROM clean_delivery s JOIN clean_registry r ON s.cnpj = r.cnpj "
+        "WHERE s.zipcode IS NOT NULL AND r.cep IS NOT NULL AND s.zipcode <> r.cep"
+    ),
+    "shared_tax_id_stores": _over_sources(
+        "SELECT d.tax_id, d.stores, d.cities, r.cnpj IS NOT NULL AS in_registry, r.status FROM ("
+        " SELECT cnpj AS tax_id, count(DISTINCT slug) AS stores, count(DISTINCT city) AS cities FROM clean_delivery "
+        " WHERE cnpj IS NOT NULL GROUP BY cnpj HAVING count(DISTINCT slug) >= 2) d "
+        "LEFT JOIN (SELECT cnpj, min(status) AS status FROM clean_registry GROUP BY cnpj) r ON r.cnpj = d.tax_id"
+    ),
+    "coordinate_collisions": _over_sources(
+        "SELECT latitude, longitude, count(DISTINCT p) AS places, count(DISTINCT s) AS stores, "
+        "count(DISTINCT p) * count(DISTINCT s) AS pairs FROM ("
+        " SELECT latitude, longitude, cid AS p, NULL AS s FROM clean_places WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+        " UNION ALL SELECT latitude, longitude, NULL, slug FROM clean_delivery WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+        ") GROUP BY latitude, longitude HAVING count(DISTINCT p) + count(DISTINCT s) >= 2"
+    ),
+    "duplicate_place_listings": _over_sources(
+        "SELECT latitude, longitude, street_name, street_number, count(DISTINCT cid) AS listings, "
+        "list_transform(list_sort(list(DISTINCT CAST(cid AS DECIMAL(20,0)))), lambda x: CAST(x AS VARCHAR)) AS cids "
+        "FROM clean_places WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND street_name IS NOT NULL "
+        "AND street_number IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT cid) >= 2"
+    ),
+    "address_hotspots": _over_sources(
+        "SELECT r.street_name, r.street_number, r.registry_rows, coalesce(p.places, 0) AS places, "
+        "r.registry_rows * coalesce(p.places, 0) AS fanout FROM ("
+        " SELECT street_name, street_number, count(*) AS registry_rows FROM clean_registry "
+        " WHERE street_name IS NOT NULL AND street_number IS NOT NULL GROUP BY 1, 2 "
+        " ORDER BY registry_rows DESC, street_name, street_number LIMIT 20) r "
+        "LEFT JOIN (SELECT street_name, street_number, count(*) AS places FROM clean_places "
+        " WHERE street_name IS NOT NULL AND street_number IS NOT NULL GROUP BY 1, 2) p "
+        "ON p.street_name = r.street_name AND p.street_number = r.street_number"
+    ),
+    "unknown_activity_codes": _over_sources(
+        "SELECT cnae_principal AS code, count(*) AS registry_rows, count(DISTINCT descricao_cnae) AS descriptions "
+        "FROM snap_registry WHERE cnae_principal IS NULL OR cnae_principal NOT IN (SELECT cnae_code FROM activity_codes) "
+        "GROUP BY cnae_principal"
+    ),
+    "activity_description_mismatches": _over_sources(
+        "SELECT r.cnpj, r.cnae_principal AS code, r.descricao_cnae AS registry_text, a.description AS list_text, "
+        "coalesce(upper(r.descricao_cnae) = upper(a.description), FALSE) AS case_only "
+        "FROM snap_registry r JOIN activity_codes a ON r.cnae_principal = a.cnae_code "
+        "WHERE r.descricao_cnae IS DISTINCT FROM a.description"
+    ),
+    "repeated_rows_report": _over_sources(
+        "SELECT 'google' AS source, (SELECT count(*) FROM place_listings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM place_listings)) AS repeated_rows, "
+        "(SELECT count(DISTINCT cid) FROM place_listings) AS keys, "
+        "(SELECT count(*) FROM (SELECT cid FROM (SELECT DISTINCT * FROM place_listings) GROUP BY cid HAVING count(*) > 1)) AS versioned_keys, "
+        "(SELECT max(n) FROM (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM place_listings) GROUP BY cid)) AS max_versions "
+        "UNION ALL SELECT 'ifood', (SELECT count(*) FROM delivery_stores) - (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_stores)), "
+        "(SELECT count(DISTINCT slug) FROM delivery_stores), "
+        "(SELECT count(*) FROM (SELECT slug FROM (SELECT DISTINCT * FROM delivery_stores) GROUP BY slug HAVING count(*) > 1)), "
+        "(SELECT max(n) FROM (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM delivery_stores) GROUP BY slug)) "
+        "UNION ALL SELECT 'rfb', (SELECT count(*) FROM tax_registry) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tax_registry)), "
+        "(SELECT count(DISTINCT cnpj) FROM tax_registry), "
+        "(SELECT count(*) FROM (SELECT cnpj FROM (SELECT DISTINCT * FROM tax_registry) GROUP BY cnpj HAVING count(*) > 1)), "
+        "(SELECT max(n) FROM (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM tax_registry) GROUP BY cnpj))"
+    ),
+    "row_count_reconciliation": _over_sources(
+        "SELECT source, raw_rows, distinct_rows, snapshot_rows, distinct_rows - snapshot_rows AS superseded_rows FROM ("
+        " SELECT 'google' AS source, (SELECT count(*) FROM place_listings) AS raw_rows, "
+        " (SELECT count(*) FROM (SELECT DISTINCT * FROM place_listings)) AS distinct_rows, "
+        " (SELECT count(DISTINCT cid) FROM place_listings) AS snapshot_rows"
+        " UNION ALL SELECT 'ifood', (SELECT count(*) FROM delivery_stores), "
+        " (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_stores)), (SELECT count(DISTINCT slug) FROM delivery_stores)"
+        " UNION ALL SELECT 'rfb', (SELECT count(*) FROM tax_registry), "
+        " (SELECT count(*) FROM (SELECT DISTINCT * FROM tax_registry)), (SELECT count(DISTINCT cnpj) FROM tax_registry))"
+    ),
+    "store_first_seen": _over_sources(
+        "SELECT slug, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen, "
+        "count(DISTINCT extracted_at) AS extracts FROM delivery_stores GROUP BY slug"
+    ),
+    "registry_status_history": _over_sources(
+        "SELECT cnpj, situacao_cadastral AS status, extracted_at AS valid_from, "
+        "lead(extracted_at) OVER (PARTITION BY cnpj ORDER BY extracted_at) AS valid_to FROM ("
+        " SELECT *, lag(situacao_cadastral) OVER w AS prev, row_number() OVER w AS rn FROM ("
+        "  SELECT DISTINCT cnpj, extracted_at, situacao_cadastral FROM tax_registry WHERE cnpj IS NOT NULL)"
+        " WINDOW w AS (PARTITION BY cnpj ORDER BY extracted_at))"
+        " WHERE rn = 1 OR prev IS DISTINCT FROM situacao_cadastral"
+    ),
+    "standardize_tax_ids_digits_only": _over_sources(
+        "SELECT source, record_key, raw_tax_id, CASE WHEN length(d) BETWEEN 1 AND 14 THEN "
+        "substr(lpad(d, 14, '0'), 1, 2) || '.' || substr(lpad(d, 14, '0'), 3, 3) || '.' || substr(lpad(d, 14, '0'), 6, 3) "
+        "|| '/' || substr(lpad(d, 14, '0'), 9, 4) || '-' || substr(lpad(d, 14, '0'), 13, 2) END AS tax_id FROM ("
+        " SELECT 'ifood' AS source, slug AS record_key, cnpj AS raw_tax_id, regexp_replace(cnpj, '[^0-9]', '', 'g') AS d FROM snap_delivery"
+        " UNION ALL SELECT 'rfb', cnpj, cnpj, regexp_replace(cnpj, '[^0-9]', '', 'g') FROM snap_registry)"
+    ),
+    "standardize_addresses": _over_sources(
+        "SELECT 'google' AS source, cid AS record_key, street_name, street_number, district, city, state, zipcode AS postal_code FROM clean_places "
+        "UNION ALL SELECT 'ifood', slug, street_name, street_number, district, city, state, zipcode FROM clean_delivery "
+        "UNION ALL SELECT 'rfb', raw_cnpj, street_name, street_number, district, city, state, cep FROM clean_registry"
+    ),
+    "validate_source_records": _over_sources(
+        "SELECT 'google' AS source, CAST(cid AS VARCHAR) AS record_key, 'no_coordinates' AS rule FROM snap_places WHERE latitude IS NULL OR longitude IS NULL "
+        "UNION ALL SELECT 'google', CAST(cid AS VARCHAR), 'no_house_digits' FROM snap_places WHERE street_number IS NULL OR NOT regexp_matches(street_number, '[0-9]') "
+        "UNION ALL SELECT 'google', CAST(cid AS VARCHAR), 'bad_postal_code' FROM snap_places WHERE zipcode IS NULL OR NOT regexp_full_match(replace(trim(zipcode, ' '), '-', ''), '[0-9]{7,8}') "
+        "UNION ALL SELECT 'ifood', slug, 'no_coordinates' FROM snap_delivery WHERE latitude IS NULL OR longitude IS NULL "
+        "UNION ALL SELECT 'ifood', slug, 'bad_postal_code' FROM snap_delivery WHERE zipcode IS NULL OR NOT regexp_full_match(replace(trim(zipcode, ' '), '-', ''), '[0-9]{7,8}') "
+        "UNION ALL SELECT 'ifood', slug, 'bad_tax_id' FROM snap_delivery WHERE cnpj IS NOT NULL AND NOT regexp_full_match(trim(cnpj, ' '), '[0-9]{13,14}') "
+        "UNION ALL SELECT 'ifood', slug, 'no_tax_id' FROM snap_delivery WHERE cnpj IS NULL "
+        "UNION ALL SELECT 'rfb', cnpj, 'bad_postal_code' FROM snap_registry WHERE cep IS NULL OR NOT regexp_full_match(replace(trim(cep, ' '), '-', ''), '[0-9]{7,8}') "
+        "UNION ALL SELECT 'rfb', cnpj, 'bad_tax_id' FROM snap_registry WHERE cnpj IS NOT NULL AND NOT regexp_full_match(trim(cnpj, ' '), '[0-9]{13,14}') "
+        "UNION ALL SELECT 'rfb', cnpj, 'bad_opening_date' FROM snap_registry WHERE data_abertura IS NOT NULL AND NOT coalesce("
+        " regexp_full_match(data_abertura, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(data_abertura, '%Y-%m-%d') IS NOT NULL, FALSE) "
+        "UNION ALL SELECT 'rfb', cnpj, 'unknown_activity' FROM snap_registry WHERE cnae_principal IS NULL OR cnae_principal NOT IN (SELECT cnae_code FROM activity_codes)"
+    ),
+})
+
 # Jobs whose result carries a time column the SQL above leaves out.
 TIME_COLUMNS: dict[str, tuple[str, ...]] = {
     "clean_places": ("processed_at",),

@@ -77,6 +77,7 @@ clean_registry AS (
         trim(upper(situacao_cadastral), ' ') AS status,
         CASE WHEN regexp_full_match(data_abertura, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              THEN CAST(try_strptime(data_abertura, '%Y-%m-%d') AS TIMESTAMP) END AS data_abertura,
-        'rfb' AS origin
+        'rfb' AS origin,
+        cnpj AS raw_cnpj
     FROM snap_registry
 )
