@@ -18,6 +18,7 @@ from unirec.operators import publish as G
 from unirec.operators import clusters as K
 from unirec.operators import reports as R
 from unirec.operators import sampling as S
+from unirec.operators import similarity as SIM
 from unirec.operators import staging
 from unirec.operators.snapshot import merge_into_snapshot
 from unirec.plans import refresh
@@ -446,6 +447,12 @@ def cluster_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame
     return K.cluster_size_distribution(transitive_company_clusters(spark, source_dir))
 
 
+def name_similarity_candidates(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Listings and registry rows in one postal code whose names share at least half their words."""
+    b = SourceBuild(spark, source_dir)
+    return SIM.name_similarity_candidates(b.places(), b.registry(), threshold)
+
+
 # -- refreshes ---------------------------------------------------------------------------------
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy each extract into its raw table and report the rows written per source."""
