@@ -13,8 +13,13 @@ from unirec.sources.warehouse import Warehouse
 
 
 def stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
-    """The folder holding one streaming job's checkpoint and tables, beside the warehouse."""
-    return f"{Warehouse.for_sources(spark, source_dir).root}/_streams/{name}"
+    """The folder holding one streaming job's checkpoint and tables, beside the warehouse.
+
+    The library version is part of the path, so state written by another version is never resumed.
+    """
+    from unirec import __version__
+
+    return f"{Warehouse.for_sources(spark, source_dir).root}/_streams/v{__version__}/{name}"
 
 
 def extract_stream(
