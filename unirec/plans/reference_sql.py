@@ -17,13 +17,28 @@ def _read(name: str) -> str:
 
 CLEANED_SOURCES = _read("cleaned_sources.sql")
 COMPANY_RECORDS = _read("company_records.sql")
+COMPANY_RECORD_VARIANTS = _read("company_record_variants.sql")
 
 
-def _over_sources(select: str, with_records: bool = False) -> str:
-    ctes = CLEANED_SOURCES + (",\n" + COMPANY_RECORDS if with_records else "")
+def _over_sources(select: str, with_records: bool = False, with_variants: bool = False, extra: str = "") -> str:
+    ctes = CLEANED_SOURCES + (",\n" + extra if extra else "")
+    if with_records or with_variants:
+        ctes += ",\n" + COMPANY_RECORDS
+    if with_variants:
+        ctes += ",\n" + COMPANY_RECORD_VARIANTS
     return f"WITH\n{ctes}\n{select}"
 
 
+def _links(source: str) -> str:
+    return _over_sources(
+        "SELECT md5(concat_ws('-', coalesce(ifood_slug, '_dbt_utils_surrogate_key_null_'), "
+        "coalesce(google_cid, '_dbt_utils_surrogate_key_null_'), "
+        "coalesce(rfb_document_number, '_dbt_utils_surrogate_key_null_'))) AS company_id, "
+        f"ifood_slug, google_cid, rfb_document_number, sk_ifood, sk_google, sk_rfb, origin FROM {source}",
+        with_variants=True,
+    )
+
+
 _CONSOLIDATED = (
     "sk_ifood, sk_google, sk_rfb, name, address_street_name, address_street_number, address_district, "
     "address_city, address_state, address_zipcode, latitude, longitude, has_rfb, rfb_document_number, "
@@ -120,6 +135,23 @@ REFERENCE_SQL: dict[str, str] = {
 
 
 REFERENCE_SQL.update({
+    "company_links_one_place": _links("one_place_links"),
+    "company_links_lossless": _links("lossless_links"),
+    "digits_only_match_gain": _over_sources(
+        "SELECT 'as_is' AS method, "
+        "(SELECT count(DISTINCT slug) FROM clean_delivery WHERE cnpj IN (SELECT cnpj FROM clean_registry)) AS matched_stores, "
+        "(SELECT count(DISTINCT raw_cnpj) FROM clean_registry "
+        " WHERE cnpj IN (SELECT cnpj FROM clean_delivery WHERE cnpj IS NOT NULL)) AS matched_registry "
+        "UNION ALL SELECT 'digits_only', "
+        "(SELECT count(DISTINCT slug) FROM digits_d WHERE t IN (SELECT t FROM digits_r)), "
+        "(SELECT count(DISTINCT k) FROM digits_r WHERE t IN (SELECT t FROM digits_d WHERE t IS NOT NULL))",
+        extra=(
+            "digits_d AS (SELECT slug, CASE WHEN length(d) BETWEEN 1 AND 14 THEN lpad(d, 14, '0') END AS t FROM "
+            "(SELECT slug, regexp_replace(cnpj, '[^0-9]', '', 'g') AS d FROM snap_delivery)),\n"
+            "digits_r AS (SELECT k, CASE WHEN length(d) BETWEEN 1 AND 14 THEN lpad(d, 14, '0') END AS t FROM "
+            "(SELECT cnpj AS k, regexp_replace(cnpj, '[^0-9]', '', 'g') AS d FROM snap_registry))"
+        ),
+    ),
     "source_counts_by_city": _over_sources(
         "SELECT source, city, count(*) AS records FROM ("
         "SELECT 'google' AS source, city FROM clean_places UNION ALL SELECT 'ifood', city FROM clean_delivery "

@@ -1,0 +1,46 @@
+-- Link rows of the two consolidation variants; appended after company_records.sql.
+-- one_place: one row per store-registry pair, with the smallest listing at the store's point,
+-- else the smallest at the registry row's address. lossless: orphan listings are those no
+-- part A row holds, and parts B and C follow from them.
+one_place_a AS (
+    SELECT s.slug AS ifood_slug, s.sk_ifood, r.sk_rfb, s.cnpj AS rfb_document_number,
+        coalesce(
+            (SELECT min_by(p.cid, CAST(p.cid AS DECIMAL(20,0))) FROM clean_places p
+              WHERE p.latitude = s.latitude AND p.longitude = s.longitude),
+            (SELECT min_by(p.cid, CAST(p.cid AS DECIMAL(20,0))) FROM clean_places p
+              WHERE p.street_name = r.street_name AND p.street_number = r.street_number)
+        ) AS google_cid
+    FROM clean_delivery s LEFT JOIN clean_registry r ON s.cnpj = r.cnpj
+),
+one_place_links AS (
+    SELECT ifood_slug, google_cid, rfb_document_number, sk_ifood,
+           CASE WHEN google_cid IS NOT NULL THEN md5(google_cid) END AS sk_google, sk_rfb, 'ifood' AS origin
+    FROM one_place_a
+    UNION ALL
+    SELECT ifood_slug, google_cid, rfb_document_number, sk_ifood, sk_google, sk_rfb, origin FROM records
+    WHERE origin <> 'ifood'
+),
+lossless_orphans AS (
+    SELECT p.* FROM clean_places p
+    WHERE p.cid NOT IN (SELECT google_cid FROM part_a WHERE google_cid IS NOT NULL)
+),
+lossless_best AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT o.cid, o.sk_google, r.cnpj AS w_cnpj, r.sk_rfb AS w_sk_rfb,
+               row_number() OVER (PARTITION BY o.cid ORDER BY r.cnpj NULLS LAST, r.sk_rfb, r.real_name NULLS FIRST,
+                   r.name NULLS FIRST, r.street_number NULLS FIRST, r.city NULLS FIRST, r.state NULLS FIRST,
+                   r.cep NULLS FIRST, r.cnae_principal NULLS FIRST, r.status NULLS FIRST) AS rn
+        FROM lossless_orphans o
+        LEFT JOIN clean_registry r
+          ON o.street_name = r.street_name AND o.district = r.district AND o.street_number = r.street_number
+    ) WHERE rn = 1
+),
+lossless_links AS (
+    SELECT ifood_slug, google_cid, rfb_document_number, sk_ifood, sk_google, sk_rfb, origin FROM part_a
+    UNION ALL
+    SELECT NULL, cid, w_cnpj, NULL, sk_google, w_sk_rfb, 'google' FROM lossless_best
+    UNION ALL
+    SELECT NULL, NULL, r.cnpj, NULL, NULL, r.sk_rfb, 'rfb' FROM clean_registry r
+    WHERE r.cnpj NOT IN (SELECT cnpj FROM clean_delivery WHERE cnpj IS NOT NULL)
+      AND r.cnpj NOT IN (SELECT w_cnpj FROM lossless_best WHERE w_cnpj IS NOT NULL)
+)
