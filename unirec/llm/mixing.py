@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from unirec.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BITS, LEVELS = 14, 3
+BITS, LEVELS = 10, 4
 
 
 def words_in(text: str) -> Column:

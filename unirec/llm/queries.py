@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.llm import mixing, quality_classifier, quality_rules, url_filter
+from unirec.llm import mixing, quality_classifier, quality_rules, segmentation, topk_search, url_filter
 
 URL_RULES = [
     url_filter.Rule("net", "/", "block"),
@@ -41,3 +41,13 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its size in words, its source's size and target, and the words the mix takes of it."""
     return mixing.mix_report(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest inner product."""
+    return topk_search.top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces: its best segmentation and how the next best ones differ."""
+    return segmentation.encode(table(spark, source_dir, "documents"), segmentation.load_vocabulary())
