@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.llm import mixing, quality_classifier, quality_rules, segmentation, topk_search, url_filter
+from unirec.llm import language_id, mixing, quality_classifier, quality_rules, segmentation, topk_search, url_filter
 
 URL_RULES = [
     url_filter.Rule("net", "/", "block"),
@@ -51,3 +51,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document as vocabulary pieces: its best segmentation and how the next best ones differ."""
     return segmentation.encode(table(spark, source_dir, "documents"), segmentation.load_vocabulary())
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its predicted language, learned from the labelled documents that are not held out."""
+    docs = table(spark, source_dir, "documents")
+    held_out = quality_classifier.held_out()
+    found = language_id.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
