@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.llm import language_id, mixing, quality_classifier, quality_rules, segmentation, topk_search, url_filter
+from unirec.llm import language_id, mixing, near_duplicates, quality_classifier, quality_rules, segmentation, topk_search, url_filter
 
 URL_RULES = [
     url_filter.Rule("net", "/", "block"),
@@ -59,3 +59,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = quality_classifier.held_out()
     found = language_id.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates, itself included."""
+    return near_duplicates.near_duplicate_classes(table(spark, source_dir, "documents"))
