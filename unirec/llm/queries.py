@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unirec.llm import language_id, mixing, near_duplicates, quality_classifier, quality_rules, segmentation, topk_search, url_filter
+from unirec.llm import repeated_passages as passages
 
 URL_RULES = [
     url_filter.Rule("net", "/", "block"),
@@ -64,3 +65,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the smallest id among its near duplicates, itself included."""
     return near_duplicates.near_duplicate_classes(table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with how many of its bytes earlier documents already hold, and a digest of the rest."""
+    found = passages.with_repeats(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
