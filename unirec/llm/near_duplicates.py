@@ -272,10 +272,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per class, its smallest doc_id; repeated rows of that id stay once.
+    """``docs`` with one row per class, that of its smallest doc_id; exact repeats of this row go too.
 
     Rows without a doc_id stay, as nothing tells them apart.
     """
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    kept = near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.struct("*").alias("_row"))
+    named = rows.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "_text"])
+    return named.unionByName(rows.where("doc_id is null")).select("_row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.llm import language_id, mixing, near_duplicates, quality_classifier, quality_rules, segmentation, topk_search, url_filter
+from unirec.llm import language_id, main_text, mixing, near_duplicates, quality_classifier, quality_rules, segmentation, topk_search, url_filter
 from unirec.llm import repeated_passages as passages
 
 URL_RULES = [
@@ -69,5 +69,9 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with how many of its bytes earlier documents already hold, and a digest of the rest."""
-    found = passages.with_repeats(table(spark, source_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return passages.find_repeats(table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page with its main text and that text's length in characters."""
+    return main_text.extract_text(table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

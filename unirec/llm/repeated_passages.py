@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from unirec.llm.near_duplicates import A, mix
 from unirec.llm.suffix_sort import deep_shallow_sort
@@ -182,13 +183,22 @@ def repeated_strings(table: pa.Table) -> pa.Table:
     return replies(table, result, row[owner])
 
 
-def with_repeats(docs: DataFrame) -> DataFrame:
-    """Per document doc_id, text_hash, n_bytes, n_removed, n_spans and ``kept``, its remaining bytes.
+def find_repeats(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """Per document doc_id, n_bytes, n_removed, n_spans and kept_sha256, a digest of its remaining bytes.
+
+    With ``whole_rows`` also the remaining text as ``kept`` and the document's columns as the struct ``row``.
 
     ``docs`` needs an integer doc_id and text; a null text is empty. Rows with equal doc_id never take text from each
     other. Rows without a doc_id keep all their text and take none from others. The result has every row.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash")]
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    if whole_rows:
+        columns.append(F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+        schema.add("kept", "string")
+    texts = docs.select(*columns)
+    if whole_rows:
+        schema.add(texts.schema["row"])
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     chunks, shards = total // CHUNK + 1, total // SHARD + 1
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(chunks)))
@@ -227,7 +237,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
         for start, count in ((runs[0][copied], runs[1][copied]), (found["at"].astype(int), found["count"].astype(int))):
             np.add.at(change, start, 1)
             np.add.at(change, start + count + LENGTH - 1, -1)
-        return chunk_result(chunk, np.cumsum(change[:-1]) > 0)
+        return chunk_result(chunk, np.cumsum(change[:-1]) > 0, whole_rows)
 
     groups = texts.groupBy("chunk")
     packed = "chunk long, packed binary"
@@ -235,11 +245,22 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     wanted = asked.groupBy("shard").applyInArrow(shared_anchors, packed)
     sent = groups.cogroup(wanted.groupBy("chunk")).applyInArrow(send, f"shard long, {packed}")
     repeats = sent.groupBy("shard").applyInArrow(repeated_strings, packed)
-    schema = "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return groups.cogroup(repeats.groupBy("chunk")).applyInArrow(cut, schema)
 
 
-def chunk_result(chunk: Chunk, removed: np.ndarray) -> pa.Table:
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without their repeated passages, with n_chars brought up to date.
+
+    Documents of which nothing but white space is left go, unless they had no more before. A character that
+    loses part of its bytes goes whole.
+    """
+    found = find_repeats(docs, whole_rows=True)
+    left = found.where((F.col("n_removed") == 0) | F.col("kept").rlike(r"\S"))
+    columns = {"text": F.col("kept"), "n_chars": F.length("kept").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return left.select(*(columns.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
+def chunk_result(chunk: Chunk, removed: np.ndarray, whole_rows: bool) -> pa.Table:
     """One row per document of the chunk, given which of its bytes go."""
     offsets = chunk.offsets
     starts = removed.copy()
@@ -248,9 +269,11 @@ def chunk_result(chunk: Chunk, removed: np.ndarray) -> pa.Table:
     starts[heads] = removed[heads]
     gone, spans = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (removed, starts))
     kept = [chunk.data[a:b][~removed[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-    return pa.table({
-        "doc_id": chunk.table.column("doc_id"), "text_hash": chunk.table.column("text_hash"),
+    result = {
+        "doc_id": chunk.table.column("doc_id"),
         "n_bytes": pa.array(np.diff(offsets), pa.int64()), "n_removed": pa.array(np.diff(gone), pa.int64()),
-        "n_spans": pa.array(np.diff(spans), pa.int64()),
-        "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in kept]), "kept": pa.array(kept, pa.binary()),
-    })
+        "n_spans": pa.array(np.diff(spans), pa.int64()), "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in kept]),
+    }
+    if whole_rows:
+        result |= {"kept": pa.array([x.decode("utf-8", "ignore") for x in kept]), "row": chunk.table.column("row")}
+    return pa.table(result)
