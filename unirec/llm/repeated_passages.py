@@ -32,7 +32,8 @@ LENGTH, GRAM = 50, 20
 REACH = LENGTH - GRAM  # an anchor starts at most so far into its string
 CHUNK, SHARD = 2 << 20, 16 << 20
 STEP = 1 << 20
-CONTEXT = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("least", "u1"), ("most", "u1"), ("text", "u1", LENGTH + REACH)])
+SHORT = 17  # bits cut from an anchor's hash: chance meetings of different anchors cost work, not exactness
+CONTEXT = np.dtype([("doc", "<i8"), ("at", "<u4"), ("least", "u1"), ("most", "u1"), ("text", "u1", LENGTH + REACH)])
 FOUND = np.dtype([("at", "<u4"), ("count", "u1")])
 
 
@@ -124,10 +125,22 @@ def split_by_shard(values: np.ndarray, anchor: np.ndarray, shards: int, chunk: i
     })
 
 
-def joined(table: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """(values, row number) of all packed rows of a table."""
-    rows = [np.frombuffer(x, kind) for x in table.column("packed").to_pylist()]
-    return np.concatenate([np.empty(0, kind), *rows]), np.repeat(np.arange(len(rows)), [len(x) for x in rows])
+def six_bytes(values: np.ndarray) -> np.ndarray:
+    """48-bit values, packed."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def joined(table: pa.Table, kind: np.dtype | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(values, row number) of all packed rows of a table; without ``kind`` of values from ``six_bytes``."""
+    rows = table.column("packed").to_pylist()
+    size = kind.itemsize if kind else 6
+    owner = np.repeat(np.arange(len(rows)), [len(x) // size for x in rows])
+    data = np.frombuffer(b"".join(rows), np.uint8)
+    if kind:
+        return data.view(kind), owner
+    wide = np.zeros((len(owner), 8), np.uint8)
+    wide[:, :6] = data.reshape(-1, 6)
+    return wide.view("<u8").ravel().astype(np.uint64), owner
 
 
 def replies(table: pa.Table, values: np.ndarray, row: np.ndarray) -> pa.Table:
@@ -139,11 +152,11 @@ def replies(table: pa.Table, values: np.ndarray, row: np.ndarray) -> pa.Table:
 
 def shared_anchors(table: pa.Table) -> pa.Table:
     """Of one shard's anchors those that occur in several documents; bit 0 says so for a single chunk."""
-    anchor, row = joined(table, np.dtype("<u8"))
+    anchor, row = joined(table)
     plain = anchor >> np.uint64(1)
     _, same, count = np.unique(plain, return_inverse=True, return_counts=True)
     several = (count[same] > 1) | (anchor & np.uint64(1) == 1)
-    return replies(table, plain[several], row[several])
+    return replies(table, six_bytes(plain[several]), row[several])
 
 
 def repeated_strings(table: pa.Table) -> pa.Table:
@@ -206,27 +219,27 @@ def find_repeats(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         chunk = Chunk(table)
         *_, anchor, owner = chunk.runs()
-        plain = anchor >> np.uint64(1)
+        plain = anchor >> np.uint64(SHORT)
         order = np.lexsort((owner, plain))
         plain, owner = plain[order], owner[order]
         heads = np.nonzero(np.diff(plain, prepend=plain[:1] + np.uint64(1)))[0]
         ends = np.append(heads[1:], len(plain))[: len(heads)] - 1
         several = chunk.ids[owner[heads]] != chunk.ids[owner[ends]]
-        return split_by_shard(plain[heads] << np.uint64(1) | several, plain[heads], shards, key[0].as_py())
+        return split_by_shard(six_bytes(plain[heads] << np.uint64(1) | several), plain[heads], shards, key[0].as_py())
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table, wanted: pa.Table) -> pa.Table:
         chunk = Chunk(table)
         runs = chunk.runs()
-        known = np.isin(runs[3] >> np.uint64(1), joined(wanted, np.dtype("<u8"))[0])
+        known = np.isin(runs[3] >> np.uint64(SHORT), joined(wanted)[0])
         known &= chunk.copies(runs)[0]
         start, count, place, anchor, owner = (x[known] for x in runs)
         found = np.zeros(len(start), CONTEXT)
-        found["anchor"], found["doc"], found["at"] = anchor >> np.uint64(1), chunk.ids[owner], start
+        found["doc"], found["at"] = chunk.ids[owner], start
         found["most"], found["least"] = place - start, place - start - count + 1
         columns = np.arange(LENGTH + REACH)
         inside = columns < (count + LENGTH - 1)[:, None]
         found["text"] = np.where(inside, chunk.data[np.minimum(start[:, None] + columns, max(len(chunk.data) - 1, 0))], 0) if len(start) else 0
-        return split_by_shard(found, found["anchor"], shards, key[0].as_py())
+        return split_by_shard(found, anchor >> np.uint64(SHORT), shards, key[0].as_py())
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, repeats: pa.Table) -> pa.Table:
         chunk = Chunk(table)
