@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from unirec.operators.snapshot import incremental_merge, latest_per_key, merge_into_snapshot
-from unirec.sources.bucketed_snapshot import BucketedSnapshot
 from unirec.sources.extracts import read_extract
+from unirec.sources.snapshot_log import SnapshotLog, read_if_present
 
 
 def _rows(df):
@@ -43,13 +44,31 @@ def test_incremental_merge_flags_changes_and_equals_full_snapshot(spark, sf001,
     untouched = merged.where("NOT changed").drop("changed")
     assert untouched.exceptAll(stored).count() == 0
 
-    snap = BucketedSnapshot(spark, str(tmp_path / "snap"), "cnpj", buckets=16)
-    snap.create(older)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "snap").iterdir() if p.is_dir()}
-    out = snap.merge(newer, str(tmp_path / "staged"))
+    snap = SnapshotLog(spark, str(tmp_path / "snap"), "cnpj")
+    snap.merge(older, "older")
+    kept = {f.name for f in (tmp_path / "snap").iterdir()}
+    out = snap.merge(newer, "newer")
     assert _rows(out.drop("changed")) == _rows(latest_per_key(raw, "cnpj"))
-    assert sorted(r.cnpj for r in out.where("changed").collect()) == sorted(
-        r.cnpj for r in merged.where("changed").collect()
-    )
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "snap").iterdir() if p.is_dir()}
-    assert set(after) >= set(before)
+    changed = sorted(r.cnpj for r in merged.where("changed").collect())
+    assert sorted(r.cnpj for r in out.where("changed").collect()) == changed
+    # Only changed rows are written, and no stored file is touched.
+    assert kept <= {f.name for f in (tmp_path / "snap").iterdir()} | {"_SUCCESS", "._SUCCESS.crc"}
+    assert spark.read.parquet(snap.path).where("_batch = 'newer'").count() == len(changed)
+
+
+def test_a_merge_that_stops_midway_loses_nothing(spark, sf001, tmp_path):
+    raw = read_extract(spark, sf001, "tax_registry")
+    older, newer = raw.where("extracted_at < '2026-07-01'"), raw.where("extracted_at >= '2026-07-01'")
+    snap = SnapshotLog(spark, str(tmp_path / "snap"), "cnpj")
+    snap.merge(older, "0")
+    snap.append(latest_per_key(newer, "cnpj").limit(20), "1")  # what a stopped write may leave
+    assert _rows(snap.merge(newer, "1").drop("changed")) == _rows(latest_per_key(raw, "cnpj"))
+    assert _rows(snap.merge(newer, "1").drop("changed")) == _rows(latest_per_key(raw, "cnpj"))
+
+
+def test_only_a_missing_path_counts_as_nothing_stored(spark, tmp_path):
+    assert read_if_present(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        read_if_present(spark, str(tmp_path / "broken"))

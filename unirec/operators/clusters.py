@@ -21,7 +21,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, cluster, cluster_size) for every node; ``edges`` has ``src`` and ``dst`` node names.
 
     Isolated nodes are clusters of size 1. Edge endpoints missing from ``nodes`` are added.
@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     all_nodes = nodes.select("node").unionByName(und.select(F.col("src").alias("node"))).distinct()
     labels = _cut(all_nodes.select("node", F.col("node").alias("label")))
 
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among each node and its neighbours.
         via = und.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label")
@@ -49,8 +49,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = nxt
         if changed.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
     sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["_c"]).select(

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 
 def spread_key(keys: Sequence[str], row_id: str) -> Column:
-    """0 when every key is present, else a hash of the row id: NULL-key rows spread out."""
+    """A hash of the keys, or of the row id where a key is NULL, so that NULL-key rows spread out."""
     any_null = None
     for k in keys:
         cond = F.col(k).isNull()
         any_null = cond if any_null is None else (any_null | cond)
-    return F.when(any_null, F.xxhash64(F.col(row_id))).otherwise(F.lit(0).cast("long"))
+    return F.when(any_null, F.xxhash64(F.col(row_id))).otherwise(F.xxhash64(*keys))
 
 
 def left_join_spread(
@@ -37,7 +37,7 @@ def left_join_spread(
     """``left`` LEFT JOIN ``right`` on equal keys, with NULL-key rows of ``left`` spread out."""
     spread = "_spread"
     lft = left.withColumn(spread, spread_key(left_keys, left_row_id))
-    rgt = right.withColumn(f"{spread}_r", F.lit(0).cast("long"))
+    rgt = right.withColumn(f"{spread}_r", F.xxhash64(*right_keys))
     cond = [F.col(a) == F.col(b) for a, b in zip(left_keys, right_keys)]
     cond.append(F.col(spread) == F.col(f"{spread}_r"))
     return lft.join(rgt, cond, "left").drop(spread, f"{spread}_r")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from unirec.functions import digits_only_tax_id, mask_postal_code, mask_tax_id, strict_iso_date
 from unirec.functions.dates import is_bad_date, utc_day
 from unirec.operators.ordered import previous_value, running_max_before
-from unirec.operators.sizing import broadcast_if_small
 from unirec.sources.extracts import DELIVERY, PLACES, REGISTRY, SourceSpec
 
 
@@ -30,7 +29,7 @@ def source_counts_by_city(places: DataFrame, delivery: DataFrame, registry: Data
 
 def activity_section_profile(registry: DataFrame, codes: DataFrame) -> DataFrame:
     """Registry rows per activity section (NULL when the code is unknown) and status."""
-    small = broadcast_if_small(codes.select(F.col("cnae_code"), F.col("section")))
+    small = codes.select(F.col("cnae_code"), F.col("section"))
     j = registry.join(small, registry["cnae_principal"] == small["cnae_code"], "left")
     return j.groupBy("section", "status").agg(
         F.count(F.lit(1)).alias("companies"),
@@ -245,7 +244,7 @@ def address_hotspots(registry: DataFrame, places: DataFrame, top: int = 20) -> D
 # -- reference lists ----------------------------------------------------------------------------
 def unknown_activity_codes(registry_snapshot: DataFrame, codes: DataFrame) -> DataFrame:
     """Activity codes the code list lacks, with registry rows and distinct texts using each."""
-    small = broadcast_if_small(codes.select("cnae_code"))
+    small = codes.select("cnae_code")
     unknown = registry_snapshot.join(small, registry_snapshot["cnae_principal"] == small["cnae_code"], "left_anti")
     return unknown.groupBy(F.col("cnae_principal").alias("code")).agg(
         F.count(F.lit(1)).alias("registry_rows"), F.count_distinct("descricao_cnae").alias("descriptions")
@@ -254,7 +253,7 @@ def unknown_activity_codes(registry_snapshot: DataFrame, codes: DataFrame) -> Da
 
 def activity_description_mismatches(registry_snapshot: DataFrame, codes: DataFrame) -> DataFrame:
     """Registry rows whose activity text differs from the list's text for the same code."""
-    small = broadcast_if_small(codes.select("cnae_code", "description"))
+    small = codes.select("cnae_code", "description")
     j = registry_snapshot.join(small, registry_snapshot["cnae_principal"] == small["cnae_code"], "inner")
     differ = ~F.col("descricao_cnae").eqNullSafe(F.col("description"))
     return j.where(differ).select(
@@ -407,10 +406,10 @@ def validate_source_records(
 
     def bad_postal(c):
         digits = F.regexp_replace(F.trim(F.col(c)), "-", "")
-        return F.col(c).isNull() | ~digits.rlike("^[0-9]{7,8}$")
+        return F.col(c).isNull() | ~digits.rlike(r"^[0-9]{7,8}\z")
 
     def bad_tax(c):
-        return F.col(c).isNotNull() & ~F.trim(F.col(c)).rlike("^[0-9]{13,14}$")
+        return F.col(c).isNotNull() & ~F.trim(F.col(c)).rlike(r"^[0-9]{13,14}\z")
 
     no_xy = F.col("latitude").isNull() | F.col("longitude").isNull()
 
@@ -431,7 +430,7 @@ def validate_source_records(
         ("bad_tax_id", bad_tax("cnpj")),
         ("no_tax_id", F.col("cnpj").isNull()),
     ])
-    small = broadcast_if_small(codes.select(F.col("cnae_code").alias("_code")).distinct())
+    small = codes.select(F.col("cnae_code").alias("_code")).distinct()
     reg = registry_snapshot.join(small, registry_snapshot["cnae_principal"] == small["_code"], "left")
     r = flag(reg, "rfb", F.col("cnpj"), [
         ("bad_postal_code", bad_postal("cep")),

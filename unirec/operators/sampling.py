@@ -2,72 +2,30 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unirec.functions.dates import utc_month
 
 
-def binomial_drawer(p: float):
-    """A function drawing Binomial(n, p) by inverse CDF from uniforms; normal approximation for n > 1000.
-
-    Built as a closure so Spark ships it to Python workers by value, without importing this package.
-    """
-
-    def draw(n: pd.Series, u: pd.Series) -> pd.Series:
-        from statistics import NormalDist
-
-        n_ = n.to_numpy(dtype=np.int64)
-        u_ = u.to_numpy(dtype=np.float64)
-        out = np.zeros(len(n_), dtype=np.int64)
-        small = n_ <= 1000
-        if small.any():
-            ns, us = n_[small], u_[small]
-            pmf = np.power(1.0 - p, ns.astype(np.float64))
-            cdf = pmf.copy()
-            k = np.zeros(len(ns), dtype=np.int64)
-            todo = us >= cdf
-            while todo.any():
-                kk = k[todo] + 1
-                pmf[todo] = pmf[todo] * (ns[todo] - kk + 1) / kk * (p / (1.0 - p))
-                cdf[todo] = cdf[todo] + pmf[todo]
-                k[todo] = kk
-                todo = todo & (us >= cdf) & (k < ns)
-            out[small] = k
-        if (~small).any():
-            nl, ul = n_[~small], u_[~small]
-            z = np.array([NormalDist().inv_cdf(min(max(x, 1e-12), 1 - 1e-12)) for x in ul])
-            drawn = np.floor(nl * p + z * np.sqrt(nl * p * (1 - p)) + 0.5)
-            out[~small] = np.clip(drawn, 0, nl).astype(np.int64)
-        return pd.Series(out)
-
-    return draw
+COPIES_AT_ONCE = 10_000
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Each row kept independently with probability ``fraction``, decided by ``seed`` and content.
 
-    Identical rows are counted first (a map-side combined aggregate), and each distinct row
-    draws how many of its copies to keep from Binomial(copies, fraction), using a uniform
-    derived from a hash of the seed and the row. The sample is therefore the same for the
-    same seed whatever the partitioning, file order or rerun, and copies stay independent.
+    Identical rows are counted first (a map-side combined aggregate) and then numbered in blocks; a copy is kept
+    if the hash of seed, row and number is below the fraction. The sample is therefore the same for the same seed
+    whatever the partitioning, file order or rerun, and exact for any number of copies.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)).alias("_u")
-    counted = counted.withColumn("_u", u)
-
-    singles = counted.where(F.col("_n") == 1).where(F.col("_u") < F.lit(fraction)).select(*cols)
-
-    draw = F.pandas_udf(binomial_drawer(fraction), "long")
-    multi = counted.where(F.col("_n") > 1).withColumn("_k", draw("_n", "_u")).where(F.col("_k") > 0)
-    copies = multi.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_k").cast("int"))).alias("_one")).select(
-        *cols
-    )
-    return singles.unionByName(copies)
+    first = F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES_AT_ONCE).cast("long"))
+    blocks = counted.withColumn("_first", F.explode(first))
+    last = F.least(F.col("_n"), F.col("_first") + (COPIES_AT_ONCE - 1))
+    copies = blocks.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    draw = F.pmod(F.xxhash64(F.lit(int(seed)), "_copy", *cols), F.lit(1 << 53)) / float(1 << 53)
+    return copies.where(draw < fraction).select(*cols)
 
 
 def approx_distinct_keys(raw: DataFrame, key: str, origin: str, lg_config_k: int = 14) -> DataFrame:

@@ -27,6 +27,7 @@ from unirec.sources.extracts import (
     DELIVERY,
     PLACES,
     REGISTRY,
+    SOURCES,
     SourceSpec,
     read_extract,
     read_extract_in_arrival_order,
@@ -467,10 +468,11 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_selected_layers(spark: SparkSession, source_dir: str, layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
     """Rebuild only the chosen layers from the stored layer below; returns the coverage report.
 
-    When the folder's warehouse has no stored raw layer yet, it is built first.
+    If the folder's warehouse lacks a snapshot of any source, the raw layer is built first; if it has all, the raw
+    layer stays as it is.
     """
     wh = Warehouse.for_sources(spark, source_dir)
-    if "raw" not in layers and not wh.exists("raw", f"snapshot_{REGISTRY.table}"):
+    if "raw" not in layers and not all(wh.exists("raw", f"snapshot_{s.table}") for s in SOURCES.values()):
         refresh.Refresh(spark, source_dir, wh).run(("raw",))
     return refresh.refresh_layers(spark, wh, layers, source_dir=source_dir)
 

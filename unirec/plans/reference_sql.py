@@ -16,38 +16,12 @@ def _read(name: str) -> str:
 
 
 CLEANED_SOURCES = _read("cleaned_sources.sql")
-COMPANY_RECORDS = _read("company_records.sql")
-COMPANY_RECORD_VARIANTS = _read("company_record_variants.sql")
 
 
-def _over_sources(select: str, with_records: bool = False, with_variants: bool = False, extra: str = "") -> str:
-    ctes = CLEANED_SOURCES + (",\n" + extra if extra else "")
-    if with_records or with_variants:
-        ctes += ",\n" + COMPANY_RECORDS
-    if with_variants:
-        ctes += ",\n" + COMPANY_RECORD_VARIANTS
-    return f"WITH\n{ctes}\n{select}"
+def _over_sources(select: str, extra: str = "") -> str:
+    return f"WITH\n{CLEANED_SOURCES}{',' + chr(10) + extra if extra else ''}\n{select}"
 
 
-def _links(source: str) -> str:
-    return _over_sources(
-        "SELECT md5(concat_ws('-', coalesce(ifood_slug, '_dbt_utils_surrogate_key_null_'), "
-        "coalesce(google_cid, '_dbt_utils_surrogate_key_null_'), "
-        "coalesce(rfb_document_number, '_dbt_utils_surrogate_key_null_'))) AS company_id, "
-        f"ifood_slug, google_cid, rfb_document_number, sk_ifood, sk_google, sk_rfb, origin FROM {source}",
-        with_variants=True,
-    )
-
-
-_CONSOLIDATED = (
-    "sk_ifood, sk_google, sk_rfb, name, address_street_name, address_street_number, address_district, "
-    "address_city, address_state, address_zipcode, latitude, longitude, has_rfb, rfb_document_number, "
-    "rfb_situation, rfb_cnae, rfb_social_name, rfb_trading_name, google_cid, google_place_type, "
-    "google_rating, google_rating_count, ifood_slug, ifood_category, origin"
-)
-_ATTRS = _CONSOLIDATED.split(", ")[3:-1]
-_POLICY = "'ifood_slug google_cid rfb_document_number'"
-
 REFERENCE_SQL: dict[str, str] = {
     "snapshot_place_listings": _over_sources("SELECT * FROM snap_places"),
     "snapshot_delivery_stores": _over_sources("SELECT * FROM snap_delivery"),
@@ -75,68 +49,14 @@ REFERENCE_SQL: dict[str, str] = {
         "LEFT JOIN clean_registry r ON s.cnpj = r.cnpj "
         "LEFT JOIN clean_places p ON p.street_name = r.street_name AND p.street_number = r.street_number"
     ),
-    "places_used_by_stores": _over_sources(
-        "SELECT * FROM (SELECT p.cid, "
-        "EXISTS (SELECT 1 FROM clean_delivery d WHERE d.latitude = p.latitude AND d.longitude = p.longitude) AS by_location, "
-        "EXISTS (SELECT 1 FROM clean_delivery d WHERE d.street_name = p.street_name AND d.street_number = p.street_number) AS by_address "
-        "FROM clean_places p) WHERE by_location OR by_address",
-        with_records=True,
-    ),
-    "orphan_places": _over_sources(
-        "SELECT cid, sk_google, name, street_name, street_number, district FROM orphan_places", with_records=True
-    ),
-    "best_registry_match_per_orphan_place": _over_sources(
-        "SELECT cid, w_cnpj AS registry_cnpj, w_sk_rfb AS sk_rfb, w_cnpj IS NOT NULL AS has_rfb FROM best",
-        with_records=True,
-    ),
-    "orphan_registry": _over_sources("SELECT sk_rfb, cnpj, name, real_name FROM orphan_registry", with_records=True),
     "tax_ids_not_in_registry": _over_sources(
         "SELECT cnpj AS tax_id, count(DISTINCT slug) AS stores, count(DISTINCT raw_cnpj) AS raw_forms "
         "FROM clean_delivery WHERE cnpj IS NOT NULL AND cnpj NOT IN (SELECT cnpj FROM clean_registry) GROUP BY cnpj"
     ),
-    "company_links": _over_sources(
-        "SELECT company_id, ifood_slug, google_cid, rfb_document_number, sk_ifood, sk_google, sk_rfb, origin FROM records",
-        with_records=True,
-    ),
-    "consolidate_companies": _over_sources(f"SELECT {_CONSOLIDATED} FROM records", with_records=True),
-    "publish_companies": _over_sources(
-        f"SELECT company_id AS id, {', '.join(_ATTRS)}, origin AS source, sk_google, sk_ifood, sk_rfb FROM records",
-        with_records=True,
-    ),
-    "places_bridge": _over_sources(
-        f"SELECT company_id, google_cid, {_POLICY} AS match_policy FROM records WHERE google_cid IS NOT NULL",
-        with_records=True,
-    ),
-    "delivery_bridge": _over_sources(
-        f"SELECT company_id, ifood_slug, {_POLICY} AS match_policy FROM records WHERE ifood_slug IS NOT NULL",
-        with_records=True,
-    ),
-    "registry_bridge": _over_sources(
-        f"SELECT company_id, rfb_document_number, {_POLICY} AS match_policy FROM records "
-        "WHERE rfb_document_number IS NOT NULL",
-        with_records=True,
-    ),
-    "coverage_report": _over_sources(
-        "SELECT count(*) AS total_companies, "
-        "count(*) FILTER (WHERE sk_ifood IS NOT NULL) AS total_ifood, "
-        "count(*) FILTER (WHERE sk_rfb IS NOT NULL) AS total_rfb, "
-        "count(*) FILTER (WHERE sk_google IS NOT NULL) AS total_google, "
-        "count(*) FILTER (WHERE sk_google IS NOT NULL AND sk_ifood IS NOT NULL) AS google_and_ifood, "
-        "count(*) FILTER (WHERE sk_google IS NOT NULL AND sk_rfb IS NOT NULL) AS google_and_rfb, "
-        "count(*) FILTER (WHERE sk_ifood IS NOT NULL AND sk_rfb IS NOT NULL) AS ifood_and_rfb, "
-        "count(*) FILTER (WHERE sk_google IS NOT NULL AND sk_ifood IS NULL AND sk_rfb IS NULL) AS only_google, "
-        "count(*) FILTER (WHERE sk_ifood IS NOT NULL AND sk_google IS NULL AND sk_rfb IS NULL) AS only_ifood, "
-        "count(*) FILTER (WHERE sk_rfb IS NOT NULL AND sk_google IS NULL AND sk_ifood IS NULL) AS only_rfb, "
-        "count(*) FILTER (WHERE sk_ifood IS NOT NULL AND sk_google IS NOT NULL AND sk_rfb IS NOT NULL) AS in_all_three "
-        "FROM records",
-        with_records=True,
-    ),
 }
 
 
 REFERENCE_SQL.update({
-    "company_links_one_place": _links("one_place_links"),
-    "company_links_lossless": _links("lossless_links"),
     "digits_only_match_gain": _over_sources(
         "SELECT 'as_is' AS method, "
         "(SELECT count(DISTINCT slug) FROM clean_delivery WHERE cnpj IN (SELECT cnpj FROM clean_registry)) AS matched_stores, "
@@ -177,57 +97,6 @@ REFERENCE_SQL.update({
         "count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS with_coordinates "
         "FROM clean_delivery GROUP BY category, city"
     ),
-    "coverage_by_city": _over_sources(
-        "SELECT address_city AS city, count(*) AS total_companies, count(sk_ifood) AS total_ifood, "
-        "count(sk_google) AS total_google, count(sk_rfb) AS total_rfb, "
-        "count(*) FILTER (WHERE sk_ifood IS NOT NULL AND sk_google IS NOT NULL AND sk_rfb IS NOT NULL) AS in_all_three "
-        "FROM records GROUP BY address_city",
-        with_records=True,
-    ),
-    "unmatched_by_source": _over_sources(
-        "SELECT source, city, count(*) AS alone FROM ("
-        " SELECT 'ifood' AS source, d.city FROM clean_delivery d WHERE d.sk_ifood IN ("
-        "  SELECT sk_ifood FROM records WHERE sk_ifood IS NOT NULL GROUP BY sk_ifood"
-        "  HAVING bool_and(sk_google IS NULL AND sk_rfb IS NULL))"
-        " UNION ALL SELECT 'google', p.city FROM clean_places p WHERE p.sk_google IN ("
-        "  SELECT sk_google FROM records WHERE sk_google IS NOT NULL GROUP BY sk_google"
-        "  HAVING bool_and(sk_ifood IS NULL AND sk_rfb IS NULL))"
-        " UNION ALL SELECT 'rfb', r.city FROM clean_registry r WHERE r.sk_rfb IN ("
-        "  SELECT sk_rfb FROM records WHERE sk_rfb IS NOT NULL GROUP BY sk_rfb"
-        "  HAVING bool_and(sk_ifood IS NULL AND sk_google IS NULL))"
-        ") GROUP BY source, city",
-        with_records=True,
-    ),
-    "link_rule_contribution": _over_sources(
-        "SELECT rule_class, count(*) AS stores, CAST(coalesce(sum(n), 0) AS BIGINT) AS fanout_rows FROM ("
-        " SELECT s.slug, CASE WHEN loc AND adr THEN 'both' WHEN loc THEN 'location_only' "
-        "  WHEN adr THEN 'address_only' ELSE 'neither' END AS rule_class, f.n FROM ("
-        "  SELECT d.slug,"
-        "   EXISTS (SELECT 1 FROM clean_places p WHERE p.latitude = d.latitude AND p.longitude = d.longitude) AS loc,"
-        "   EXISTS (SELECT 1 FROM clean_registry r JOIN clean_places p ON p.street_name = r.street_name "
-        "     AND p.street_number = r.street_number WHERE r.cnpj = d.cnpj) AS adr"
-        "  FROM clean_delivery d) s"
-        " LEFT JOIN (SELECT ifood_slug, count(*) AS n FROM records WHERE origin = 'ifood' GROUP BY ifood_slug) f"
-        "  ON f.ifood_slug = s.slug"
-        ") GROUP BY rule_class",
-        with_records=True,
-    ),
-    "place_accounting": _over_sources(
-        "SELECT p.cid, coalesce(a, 0) AS part_a_rows, coalesce(b, 0) AS part_b_rows, "
-        "CASE WHEN coalesce(a, 0) = 0 AND coalesce(b, 0) = 0 THEN 'vanished' "
-        "WHEN coalesce(a, 0) > 0 AND coalesce(b, 0) > 0 THEN 'doubled' ELSE 'once' END AS status "
-        "FROM clean_places p LEFT JOIN (SELECT google_cid, count(*) FILTER (WHERE origin = 'ifood') AS a, "
-        "count(*) FILTER (WHERE origin = 'google') AS b FROM records GROUP BY google_cid) c ON c.google_cid = p.cid",
-        with_records=True,
-    ),
-    "inactive_registry_links": _over_sources(
-        "SELECT DISTINCT l.source, l.record_key, l.registry_cnpj, r.status FROM ("
-        " SELECT 'ifood' AS source, s.slug AS record_key, r.cnpj AS registry_cnpj FROM clean_delivery s "
-        "  JOIN clean_registry r ON s.cnpj = r.cnpj"
-        " UNION SELECT 'google', cid, w_cnpj FROM best WHERE w_cnpj IS NOT NULL"
-        ") l JOIN clean_registry r ON r.cnpj = l.registry_cnpj WHERE r.status IS NULL OR r.status <> 'ATIVA'",
-        with_records=True,
-    ),
     "postal_code_conflicts": _over_sources(
         "SELECT DISTINCT s.slug, r.cnpj AS registry_cnpj, s.zipcode AS store_postal_code, r.cep AS registry_postal_code "
         "FROM clean_delivery s JOIN clean_registry r ON s.cnpj = r.cnpj "
@@ -342,5 +211,4 @@ TIME_COLUMNS: dict[str, tuple[str, ...]] = {
     "clean_places": ("processed_at",),
     "clean_delivery": ("processed_at",),
     "clean_registry": ("processed_at",),
-    "coverage_report": ("reported_at",),
 }

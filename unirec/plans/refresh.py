@@ -122,6 +122,8 @@ class Refresh:
         if not layers:
             raise ValueError(f"choose layers among {LAYERS}")
         snaps = self.raw() if "raw" in layers else self.stored_snapshots()
+        if layers == ["raw"]:
+            return snaps
         staged = self.bronze(snaps)
         if "silver" in layers:
             p, d, r, recs = self.silver(staged)

@@ -21,9 +21,10 @@ def csv_scan(
 
     Extra or reordered columns are fine; a missing column or file fails the read. Blank
     fields and the listed markers become NULL. Numbers are not inferred, so tax ids and
-    postal codes keep their leading zeros.
+    postal codes keep their leading zeros. Quoted fields may hold line breaks, so one task reads a file: large
+    extracts should come as several files.
     """
-    df = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=False)
+    df = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")

@@ -21,6 +21,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unirec.sources.snapshot_log import read_if_present
+
 COMMITS = "_commits"
 COMMIT_SCHEMA = "layer string, name string, version string, run_id string, path string, committed_at timestamp"
 
@@ -59,10 +61,7 @@ class Warehouse:
 
     # -- commit log -------------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
-        except Exception:  # no commit yet: the folder does not exist
-            return None
+        return read_if_present(self.spark, f"{self.root}/{COMMITS}", COMMIT_SCHEMA)
 
     def committed(self, layer: str, name: str, run_id: str | None = None) -> dict | None:
         """The latest commit of a table (optionally within one run), or None."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.sources.extracts import SourceSpec
+from unirec.sources.extracts import SourceSpec, extract_path
+from unirec.sources.snapshot_log import read_if_present
 from unirec.sources.warehouse import Warehouse
 
 
@@ -26,14 +27,18 @@ def extract_stream(
     spark: SparkSession, folder: str, spec: SourceSpec, file_glob: str | None = None,
     max_files_per_trigger: int | None = None, recursive: bool = False,
 ) -> DataFrame:
-    """The extract files of ``spec`` in ``folder`` as a stream, oldest file first.
+    """The extract of ``spec`` in ``folder`` as a stream, oldest file first.
 
-    ``file_glob`` selects the files (default ``<table>.parquet``); ``recursive`` also looks in
-    sub-folders, for extracts delivered as folders of part files. The schema is taken from the
-    extract as stored, so the stream never infers types.
+    The extract is one file or a folder of part files. With ``file_glob`` the stream instead takes all files of
+    ``folder`` that fit it; ``recursive`` also looks in sub-folders, for deliveries in folders of their own. The
+    schema is taken from the extract as stored, so the stream never infers types.
     """
-    glob = file_glob or f"{spec.table}.parquet"
-    opts = {"pathGlobFilter": glob, "recursiveFileLookup": str(recursive).lower()}
+    opts = {"recursiveFileLookup": str(recursive).lower()}
+    if file_glob:
+        opts["pathGlobFilter"] = file_glob
+    else:
+        # As a pattern the path may name a file; a plain path of a stream must be a folder.
+        folder = re.sub("(.)$", r"[\1]", extract_path(folder, spec.table))
     schema = spark.read.options(**opts).parquet(folder).select(*spec.columns).schema
     reader = spark.readStream.schema(schema).options(**opts)
     if max_files_per_trigger:
@@ -60,14 +65,8 @@ def write_partial(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except Exception:  # no batch has written yet
-        return spark.createDataFrame([], schema)
-
-
-def fresh(folder: str) -> str:
-    return f"{folder}/{uuid.uuid4().hex}"
+    found = read_if_present(spark, folder, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def row_count(df: DataFrame) -> DataFrame:

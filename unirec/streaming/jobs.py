@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from unirec.functions import mask_tax_id
 from unirec.functions.dates import utc_day
 from unirec.operators import reports
+from unirec.operators.linkage import left_join_spread
 from unirec.operators.snapshot import latest_per_key
 from unirec.plans.context import SourceBuild
-from unirec.sources.bucketed_snapshot import BucketedSnapshot
 from unirec.sources.extracts import DELIVERY, PLACES, REGISTRY, SourceSpec
+from unirec.sources.snapshot_log import SnapshotLog, read_if_present
 from unirec.streaming.common import (
     extract_stream,
-    fresh,
     read_partials,
     row_count,
     run_until_caught_up,
@@ -34,12 +34,12 @@ def maintain_snapshot(
     Returns the snapshot and the per-batch row counts. A late row with an older extract time
     never replaces a newer one, and a replayed batch changes nothing.
     """
-    snap = BucketedSnapshot(spark, f"{state}/table", spec.key)
+    snap = SnapshotLog(spark, f"{state}/table", spec.key)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_partial(row_count(batch), f"{state}/processed", batch_id)
-        snap.merge(batch, fresh(f"{state}/staging"))
+        snap.merge(batch, str(batch_id))
         batch.unpersist()
 
     stream = extract_stream(spark, folder, spec, file_glob, max_files_per_trigger, recursive)
@@ -64,7 +64,7 @@ def stream_registry_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     state = stream_folder(spark, source_dir, "registry_status")
     hist_schema = "cnpj string, extracted_at timestamp, situacao_cadastral string, batch_id int"
-    result = BucketedSnapshot(spark, f"{state}/status", "cnpj", ts="as_of")
+    result = SnapshotLog(spark, f"{state}/status", "cnpj", ts="written_by")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("cnpj", "extracted_at", "situacao_cadastral").where(F.col("cnpj").isNotNull()).distinct()
@@ -82,7 +82,7 @@ def stream_registry_status(spark: SparkSession, source_dir: str) -> DataFrame:
         fresh_rows = status.join(latest, "cnpj").select(
             "cnpj", F.col("_cur.status").alias("status"), "as_of", "changes"
         )
-        result.merge_replace(fresh_rows, fresh(f"{state}/staging"))
+        result.append(fresh_rows.withColumn("written_by", F.lit(batch_id)), str(batch_id))
 
     stream = extract_stream(spark, source_dir, REGISTRY)
     run_until_caught_up(stream, f"{state}/checkpoint", update)
@@ -90,31 +90,30 @@ def stream_registry_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- de-duplication ----------------------------------------------------------------------------
-# Repeats arrive at most 12 days after the first copy; one more day keeps every row on time.
-REPEAT_HORIZON = "13 days"
-
-
 def stream_dedup_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pass each listing row once: verbatim repeats are dropped before the raw table.
+    """Pass each listing row once: verbatim repeats are dropped before the raw table, however late they come.
 
-    A streaming ``dropDuplicates`` over all columns with a watermark on the extract time keeps
-    state only for the repeat horizon; the file sink appends exactly once per batch.
+    Each batch appends the rows that the table does not hold yet, so a replayed batch adds nothing.
     """
     state = stream_folder(spark, source_dir, "dedup_listings")
-    stream = extract_stream(spark, source_dir, PLACES)
-    deduped = stream.withWatermark("extracted_at", REPEAT_HORIZON).dropDuplicates(list(PLACES.columns))
-    q = (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{state}/table")
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(batch, f"{state}/table", PLACES.key)
+
+    run_until_caught_up(extract_stream(spark, source_dir, PLACES), f"{state}/checkpoint", pass_new)
     return spark.read.parquet(f"{state}/table").select(*PLACES.columns)
 
 
+def append_new_rows(rows: DataFrame, path: str, key: str) -> None:
+    """Append the distinct rows that the table at ``path`` lacks; NULLs count as equal."""
+    new, stored = rows.distinct(), read_if_present(rows.sparkSession, path)
+    if stored is not None:
+        held = stored.select(*(F.col(c).alias(f"_{c}") for c in rows.columns))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in sorted(rows.columns, key=lambda c: c != key)]
+        new = new.join(held, same, "left_anti")
+    new.write.mode("append").parquet(path)
+
+
 # -- daily volume --------------------------------------------------------------------------------
 def daily_extract_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct keys per source and UTC day of extract time, over the three streams.
@@ -155,13 +154,13 @@ def stream_store_registry_matches(spark: SparkSession, source_dir: str) -> DataF
     state = stream_folder(spark, source_dir, "store_matches")
     reg = SourceBuild(spark, source_dir).registry()
     counts = reg.groupBy(F.col("cnpj").alias("_rid")).agg(F.count(F.lit(1)).alias("_m"))
-    table = BucketedSnapshot(spark, f"{state}/table", "slug")
+    table = SnapshotLog(spark, f"{state}/table", "slug")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, "slug").select("slug", "extracted_at", mask_tax_id("cnpj").alias("store_cnpj"))
-        j = latest.join(counts, latest["store_cnpj"] == counts["_rid"], "left")
+        j = left_join_spread(latest, counts, ["store_cnpj"], ["_rid"], "slug")
         out = j.select("slug", "extracted_at", "store_cnpj", F.coalesce("_m", F.lit(0)).cast("long").alias("matches"))
-        table.merge(out, fresh(f"{state}/staging"))
+        table.merge(out, str(batch_id))
 
     run_until_caught_up(extract_stream(spark, source_dir, DELIVERY), f"{state}/checkpoint", match)
     return table.read().select("slug", "extracted_at", "store_cnpj", "matches")
