@@ -10,4 +10,4 @@ Layers follow the usual raw -> bronze -> silver -> gold layout:
 * ``streaming`` Structured Streaming versions of the snapshot and volume jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

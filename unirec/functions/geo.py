@@ -14,8 +14,12 @@ def plain_decimal_text(c: ColumnOrName) -> Column:
     Spark prints ``0.0001`` as ``1.0E-4``; going through a decimal gives the plain digits,
     then trailing zeros and a bare point are dropped (``-23.5000`` -> ``-23.5``,
     ``-46.0`` -> ``-46``). Meant for coordinates; values outside ``decimal(38,18)`` are NULL.
+    A decimal near zero may print with an exponent too, so its fraction is printed after adding one.
     """
-    as_dec = as_col(c).cast("string").try_cast("decimal(38,18)").cast("string")
+    exact = as_col(c).cast("string").try_cast("decimal(38,18)")
+    size = F.abs(exact)
+    fraction = F.substring((size % 1 + 1).cast("string"), 2, 19)
+    as_dec = F.concat(F.when(exact < 0, "-").otherwise(""), F.floor(size).cast("string"), fraction)
     no_zeros = F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(no_zeros, r"\.$", "")
 

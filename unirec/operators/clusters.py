@@ -10,9 +10,31 @@ session's checkpoint folder to keep the plan short and to survive lost executors
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# First character of the names of hubs; it sorts after every record's name, so no hub names a cluster.
+HUB = "~"
+
+
+def edges_through_hubs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Edges (src, dst) that connect each ``node`` of ``left`` with each of ``right`` that has equal keys.
+
+    Both link to a hub named after the keys, so m and n records cost m + n edges instead of m * n. A key that only
+    one side has gets no hub: it would connect records of the same side. NULL equals nothing.
+    """
+    def to_hub(df: DataFrame) -> DataFrame:
+        # Adding zero makes -0.0 and 0.0 one key, as they are in a join.
+        values = [(F.col(k) + 0.0 if dict(df.dtypes)[k] == "double" else F.col(k)).alias(k) for k in keys]
+        complete = df.where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+        return complete.select(F.col("node").alias("src"), F.concat(F.lit(HUB), F.to_json(F.struct(*values))).alias("dst"))
+
+    a, b = to_hub(left), to_hub(right)
+    return a.join(b.select("dst").distinct(), "dst", "left_semi").unionByName(
+        b.join(a.select("dst").distinct(), "dst", "left_semi")).select("src", "dst")
+
 
 def _cut(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
@@ -24,7 +46,8 @@ def _cut(df: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, cluster, cluster_size) for every node; ``edges`` has ``src`` and ``dst`` node names.
 
-    Isolated nodes are clusters of size 1. Edge endpoints missing from ``nodes`` are added.
+    Isolated nodes are clusters of size 1. Edge endpoints missing from ``nodes`` are added, except for hubs, which
+    connect records but are none.
     """
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -50,12 +73,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if changed.limit(1).count() == 0:
             break
 
+    labels = labels.where(~F.col("node").startswith(HUB))
     sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["_c"]).select(
         "node", F.col("label").alias("cluster"), "cluster_size"
     )
 
 
+def carry_over_ids(stored: DataFrame | None, clusters: DataFrame, refresh: str) -> DataFrame:
+    """(node, stable_id, previous_id): ids for ``clusters`` that keep those of the refresh before.
+
+    ``stored`` holds the (node, stable_id) of that refresh; None for the first one. A cluster prefers the stored id
+    with which it shares most nodes; of several clusters preferring one id, the one sharing most nodes keeps it.
+    Ties go to the smaller text. Every other cluster is named after ``refresh`` and its cluster value.
+    """
+    named = F.concat(F.lit(f"{refresh}:"), F.col("cluster"))
+    if stored is None:
+        return clusters.select("node", named.alias("stable_id"), F.lit(None).cast("string").alias("previous_id"))
+    both = clusters.select("node", "cluster").join(
+        stored.select("node", F.col("stable_id").alias("previous_id")), "node", "left"
+    )
+    shared = both.where("previous_id IS NOT NULL").groupBy("cluster", "previous_id").agg((-F.count("node")).alias("n"))
+    wish = shared.groupBy("cluster").agg(F.min(F.struct("n", "previous_id")).alias("w")).select("cluster", "w.*")
+    kept = wish.groupBy("previous_id").agg(F.min(F.struct("n", "cluster")).alias("k")).select(
+        F.col("k.cluster").alias("cluster"), F.col("previous_id").alias("kept")
+    )
+    return both.join(kept, "cluster", "left").select("node", F.coalesce("kept", named).alias("stable_id"), "previous_id")
+
+
 def cluster_size_distribution(clusters: DataFrame) -> DataFrame:
     """Per cluster size: clusters, records and clusters holding nodes of two or more sources."""
     per = clusters.groupBy("cluster").agg(

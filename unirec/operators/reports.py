@@ -241,6 +241,15 @@ def address_hotspots(registry: DataFrame, places: DataFrame, top: int = 20) -> D
                     (F.col("registry_rows") * n).alias("fanout"))
 
 
+def address_fanout_by_city(delivery: DataFrame, links: DataFrame) -> DataFrame:
+    """Stores per city with the link rows they make in total, on average and at most."""
+    rows = links.where("origin = 'ifood'").groupBy(F.col("ifood_slug").alias("slug")).agg(F.count(F.lit(1)).alias("n"))
+    return delivery.select("slug", "city").join(rows, "slug").groupBy("city").agg(
+        F.count(F.lit(1)).alias("stores"), F.sum("n").alias("part_a_rows"), F.avg("n").alias("rows_per_store"),
+        F.max("n").alias("max_rows"),
+    )
+
+
 # -- reference lists ----------------------------------------------------------------------------
 def unknown_activity_codes(registry_snapshot: DataFrame, codes: DataFrame) -> DataFrame:
     """Activity codes the code list lacks, with registry rows and distinct texts using each."""

@@ -17,7 +17,7 @@ from unirec.operators import cleaning, staging
 from unirec.operators.consolidation import DEFAULT, company_records
 from unirec.operators.snapshot import latest_per_key
 from unirec.sources.extracts import DELIVERY, PLACES, REGISTRY, SOURCES, read_activity_codes, read_extract
-from unirec.sources.warehouse import Warehouse
+from unirec.sources.warehouse import Warehouse, new_run_id
 
 
 class SourceBuild:
@@ -38,6 +38,16 @@ class SourceBuild:
         self.run_id = run_id
         self._warehouse = warehouse
 
+    @classmethod
+    def for_report(cls, spark: SparkSession, source_dir: str, before: datetime | None = None) -> "SourceBuild":
+        """A build whose stored inputs stay apart from the published tables of the folder."""
+        root = Warehouse.for_sources(spark, source_dir).root
+        return cls(spark, source_dir, before=before, warehouse=Warehouse(spark, f"{root}/_work/{new_run_id()}"))
+
+    def link_rows(self, variant: str = DEFAULT) -> DataFrame:
+        """Link rows over the stored inputs, not stored themselves, so only the columns in use are joined."""
+        return company_records(*self.stored_silver_inputs, variant)
+
     @property
     def warehouse(self) -> Warehouse:
         if self._warehouse is None:

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unirec.operators import candidates as N
 from unirec.operators import consolidation as C
 from unirec.operators import linkage as L
 from unirec.operators import publish as G
@@ -23,6 +24,7 @@ from unirec.operators import staging
 from unirec.operators.snapshot import merge_into_snapshot
 from unirec.plans import refresh
 from unirec.plans.context import SourceBuild
+from unirec.sources.csv import read_csv_extract
 from unirec.sources.extracts import (
     DELIVERY,
     PLACES,
@@ -164,17 +166,17 @@ def tax_ids_not_in_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- consolidation and gold --------------------------------------------------------------------
 def company_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids of every consolidated company row: its store, listing and registry record."""
-    return C.company_links(SourceBuild(spark, source_dir).records())
+    return C.company_links(SourceBuild.for_report(spark, source_dir).link_rows())
 
 
 def company_links_lossless(spark: SparkSession, source_dir: str) -> DataFrame:
     """company_links where a listing is taken only if a store row holds it; no listing is lost."""
-    return C.company_links(SourceBuild(spark, source_dir).records(C.LOSSLESS))
+    return C.company_links(SourceBuild.for_report(spark, source_dir).link_rows(C.LOSSLESS))
 
 
 def company_links_one_place(spark: SparkSession, source_dir: str) -> DataFrame:
     """company_links with at most one listing per store and registry match."""
-    return C.company_links(SourceBuild(spark, source_dir).records(C.ONE_PLACE))
+    return C.company_links(SourceBuild.for_report(spark, source_dir).link_rows(C.ONE_PLACE))
 
 
 def consolidate_companies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,21 +244,21 @@ def delivery_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coverage_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source overlap of the link rows per city."""
-    return R.coverage_by_city(SourceBuild(spark, source_dir).records())
+    return R.coverage_by_city(SourceBuild.for_report(spark, source_dir).link_rows())
 
 
 def unmatched_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records left alone by the consolidation, per source and city: a manual-linking worklist."""
-    b = SourceBuild(spark, source_dir)
-    recs = b.records()
+    b = SourceBuild.for_report(spark, source_dir)
+    recs = b.link_rows()
     p, d, r = b.stored_silver_inputs
     return R.unmatched_by_source(recs, p, d, r)
 
 
 def link_rule_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores per linking rule class and the part A rows they produce."""
-    b = SourceBuild(spark, source_dir)
-    recs = b.records()
+    b = SourceBuild.for_report(spark, source_dir)
+    recs = b.link_rows()
     p, d, r = b.stored_silver_inputs
     loc = L.link_stores_to_places_by_location(d, p)
     adr = L.link_stores_to_places_by_address(L.stores_with_registry(d, r), p)
@@ -265,8 +267,8 @@ def link_rule_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def place_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every listing with its part A and part B rows: vanished, doubled or once."""
-    b = SourceBuild(spark, source_dir)
-    recs = b.records()
+    b = SourceBuild.for_report(spark, source_dir)
+    recs = b.link_rows()
     return R.place_accounting(b.stored_silver_inputs[0], recs)
 
 
@@ -411,36 +413,48 @@ def approx_rating_quantiles_by_city(spark: SparkSession, source_dir: str) -> Dat
 
 def sampled_link_review(spark: SparkSession, source_dir: str, seed: int = 20260101, fraction: float = 0.01) -> DataFrame:
     """A reproducible 1% sample of the link rows for manual review."""
-    return S.bernoulli_sample(C.company_links(SourceBuild(spark, source_dir).records()), fraction, seed)
+    return S.bernoulli_sample(C.company_links(SourceBuild.for_report(spark, source_dir).link_rows()), fraction, seed)
 
 
-def _cluster_graph(b: SourceBuild) -> tuple[DataFrame, DataFrame]:
+def _clusters(b: SourceBuild) -> DataFrame:
     p, d, r = b.stored_silver_inputs
-    def node(prefix: str, c: str):
-        return F.concat(F.lit(prefix), F.col(c))
 
-    nodes = (
-        d.select(node("ifood:", "slug").alias("node"))
-        .unionByName(p.select(node("google:", "cid").alias("node")))
-        .unionByName(r.select(node("rfb:", "sk_rfb").alias("node")))
+    def node(origin: str, key: str):
+        return F.concat(F.lit(f"{origin}:"), F.col(key)).alias("node")
+
+    stores, listings = d.select(node("ifood", "slug"), "latitude", "longitude"), p.select(node("google", "cid"), *p.columns)
+    nodes = stores.select("node").unionByName(listings.select("node")).unionByName(r.select(node("rfb", "sk_rfb")))
+    registered = L.stores_with_registry(d, r).where("r_sk_rfb IS NOT NULL").select(
+        node("ifood", "s_slug"), F.concat(F.lit("rfb:"), F.col("r_sk_rfb")).alias("dst"),
+        F.col("r_street_name").alias("street_name"), F.col("r_street_number").alias("street_number"),
     )
-    sr = L.stores_with_registry(d, r)
-    e1 = sr.where(F.col("r_sk_rfb").isNotNull()).select(
-        node("ifood:", "s_slug").alias("src"), node("rfb:", "r_sk_rfb").alias("dst"))
-    loc = L.link_stores_to_places_by_location(d, p).where("matched")
-    e2 = loc.select(node("ifood:", "slug").alias("src"), node("google:", "cid").alias("dst"))
-    adr = L.link_stores_to_places_by_address(sr, p).where("matched")
-    e3 = adr.select(node("ifood:", "slug").alias("src"), node("google:", "cid").alias("dst"))
     best = L.best_registry_match_per_orphan_place(L.best_registry_match(L.orphan_places(L.places_with_usage(d, p)), r))
-    e4 = best.where("has_rfb").select(node("google:", "cid").alias("src"), node("rfb:", "sk_rfb").alias("dst"))
-    return nodes, e1.unionByName(e2).unionByName(e3).unionByName(e4)
+    edges = (
+        registered.select(F.col("node").alias("src"), "dst")
+        .unionByName(K.edges_through_hubs(stores, listings, ["latitude", "longitude"]))
+        .unionByName(K.edges_through_hubs(registered, listings, ["street_name", "street_number"]))
+        .unionByName(best.where("has_rfb").select(
+            node("google", "cid").alias("src"), F.concat(F.lit("rfb:"), F.col("sk_rfb")).alias("dst")))
+    )
+    return K.connected_components(nodes, edges)
 
 
 def transitive_company_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected components of all exact links: one row per record with its cluster."""
-    b = SourceBuild(spark, source_dir)
-    nodes, edges = _cluster_graph(b)
-    return b.warehouse.write(K.connected_components(nodes, edges), "gold", "company_clusters")
+    found = _clusters(SourceBuild.for_report(spark, source_dir))
+    return Warehouse.for_sources(spark, source_dir).write(found, "gold", "company_clusters")
+
+
+def stable_company_ids(spark: SparkSession, source_dir: str, before: datetime = MID_YEAR) -> DataFrame:
+    """An id for each cluster of linked records that survives the refresh of ``before`` and the current one.
+
+    The ids of each refresh are stored as ``gold/company_ids``, from which the next one carries them over.
+    """
+    wh = Warehouse.for_sources(spark, source_dir)
+    old = _clusters(SourceBuild.for_report(spark, source_dir, before=before))
+    stored = wh.write(K.carry_over_ids(None, old, "1"), "gold", "company_ids")
+    new = _clusters(SourceBuild.for_report(spark, source_dir))
+    return wh.write(K.carry_over_ids(stored, new, "2"), "gold", "company_ids")
 
 
 def cluster_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -454,12 +468,55 @@ def name_similarity_candidates(spark: SparkSession, source_dir: str, threshold:
     return SIM.name_similarity_candidates(b.places(), b.registry(), threshold)
 
 
+def nearby_listing_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings of equal name within 500 metres of each store that exact linking leaves without a listing."""
+    b = SourceBuild.for_report(spark, source_dir)
+    p, d, _ = b.stored_silver_inputs
+    return N.nearby_listing_candidates(d, p, C.company_links(b.link_rows()))
+
+
+def mistyped_tax_id_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered tax ids one digit away from store tax ids that the register lacks."""
+    b = SourceBuild(spark, source_dir)
+    return N.mistyped_tax_id_suggestions(
+        b.cleaned(DELIVERY.origin, keep_raw_tax_id=True), b.cleaned(REGISTRY.origin, keep_raw_tax_id=True)
+    )
+
+
+def address_fanout_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link rows per store and city: how far shared kitchens and buildings multiply stores."""
+    b = SourceBuild.for_report(spark, source_dir)
+    return R.address_fanout_by_city(b.stored_silver_inputs[1], C.company_links(b.link_rows()))
+
+
 # -- refreshes ---------------------------------------------------------------------------------
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy each extract into its raw table and report the rows written per source."""
     return ingest(spark, source_dir, Warehouse.for_sources(spark, source_dir))
 
 
+def ingest_csv_extracts(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the three extracts, delivered as CSV, into their raw tables and return all raw rows side by side.
+
+    Register columns appear under the names of the other two sources. ``raw/loads`` holds the row count of each load.
+    """
+    wh = Warehouse.for_sources(spark, csv_dir)
+    wh.write(ingest(spark, csv_dir, wh, read=read_csv_extract), "raw", "loads")
+    shared = ("name", "street_name", "street_number", "complement", "district", "city", "state", "zipcode")
+    registry = ("razao_social", "logradouro", "numero", "complemento", "bairro", "municipio", "uf", "cep")
+    rows = None
+    for spec in SOURCES.values():
+        raw = wh.read("raw", spec.table)
+        names = dict(zip(shared, registry if spec is REGISTRY else shared))
+        names |= {c: c for c in ("cnpj", "latitude", "longitude", "extracted_at")}
+        part = raw.select(
+            F.lit(spec.origin).alias("source"), F.col(spec.key).cast("string").alias("record_key"),
+            *(F.col(c).alias(name) for name, c in names.items() if c in raw.columns),
+        )
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows.select("source", "record_key", "cnpj", *shared, "latitude", "longitude", "extracted_at")
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every layer from the extracts; returns the coverage report."""
     return refresh.full_refresh(spark, source_dir)
@@ -482,6 +539,3 @@ def consolidation_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_sources(spark, source_dir)
     out = refresh.Refresh(spark, source_dir, wh).run()
     return out["checks"]
-
-
-

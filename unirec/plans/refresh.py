@@ -4,8 +4,8 @@ Each step writes a committed table version tagged with the refresh's run id (see
 :mod:`unirec.sources.warehouse`). A refresh that stops part-way leaves only fully written
 tables committed; rerunning with the same run id and ``resume=True`` reuses the tables that
 run already committed and rebuilds the rest, so the result equals one uninterrupted run.
-After gold is written the cross-table invariants are checked and a broken one fails the
-refresh.
+The gold tables are published together, after the cross-table invariants have been checked on
+them; a broken invariant fails the refresh and leaves the previous gold tables in place.
 """
 
 from __future__ import annotations
@@ -48,13 +48,18 @@ class Refresh:
         self.as_of = as_of
         self.resume = resume
         self.after_write = after_write
+        self._unpublished: list[tuple] = []
 
     def _table(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.resume:
             done = self.wh.committed(layer, name, self.run_id)
             if done is not None:
                 return self.spark.read.parquet(done["path"])
-        out = self.wh.write(build(), layer, name, self.run_id)
+        out, entry = self.wh.stage(build(), layer, name, self.run_id)
+        if layer == "gold":
+            self._unpublished.append(entry)
+        else:
+            self.wh.commit([entry])
         if self.after_write is not None:
             self.after_write(layer, name)
         return out
@@ -137,6 +142,9 @@ class Refresh:
             gold = self.gold(recs)
             result.update(gold)
             result["checks"] = self.check(gold, d, r)
+            if self._unpublished:
+                self.wh.commit(self._unpublished)
+                self._unpublished = []
         return result
 
 

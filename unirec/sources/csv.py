@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unirec.sources.extracts import SOURCES
+
+# Columns of the extracts that are not text.
+TYPES = {"cid": "bigint", "rating": "double", "rating_count": "double", "latitude": "double", "longitude": "double",
+         "extracted_at": "timestamp"}
+
 # Field texts that mean "no value" in the CSV extracts, besides an empty field.
 DEFAULT_NULL_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "NaN")
 
@@ -32,3 +38,16 @@ def csv_scan(
     return df.select(
         *[F.when(~F.trim(F.col(c)).isin(markers), F.col(c)).alias(c) for c in columns]
     )
+
+
+def read_csv_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The extract ``<table>.csv`` (a file or a folder of files) with no text changed and the source's types.
+
+    An empty field is NULL and a quoted empty one is ''. A number or time that can't be read fails the load.
+    """
+    spec = next(s for s in SOURCES.values() if s.table == table)
+    # What stands for an empty field must differ from '', or Spark takes both for NULL.
+    rows = spark.read.csv(
+        f"{source_dir.rstrip('/')}/{table}.csv", header=True, escape='"', emptyValue="", nullValue="\0", multiLine=True
+    )
+    return rows.select(*(F.col(c).cast(TYPES[c]) if c in TYPES else F.col(c) for c in spec.columns))

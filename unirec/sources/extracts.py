@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,23 +94,24 @@ def read_extract_in_arrival_order(spark: SparkSession, source_dir: str, table: s
 
 
 def ingest_raw_sources(
-    spark: SparkSession, source_dir: str, warehouse, run_id: str | None = None
+    spark: SparkSession, source_dir: str, warehouse, run_id: str | None = None, read=read_extract
 ) -> DataFrame:
     """Copy every extract unchanged into its own raw table and report rows written.
 
     Each source loads independently into ``raw/<table>``, replacing the previous raw table
     (a new committed version). A missing extract fails the job with an error naming it.
-    The count comes from an ``observe`` metric of the write itself, so the data is read once.
+    ``read`` takes (spark, source_dir, table); the default reads Parquet. The count comes from an ``observe`` metric of the write itself, so the data is read once.
     """
     from pyspark.sql import Observation
 
     out = []
     for spec in SOURCES.values():
-        path = extract_path(source_dir, spec.table)
         try:
-            df = read_extract(spark, source_dir, spec.table)
-        except Exception as exc:  # the analysis error of a missing path
-            raise FileNotFoundError(f"source extract '{spec.table}' is missing at {path}") from exc
+            df = read(spark, source_dir, spec.table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"source extract '{spec.table}' is missing in {source_dir}") from error
         obs = Observation(f"raw_{spec.table}")
         warehouse.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "raw", spec.table, run_id=run_id)
         out.append((spec.origin, int(obs.get["rows"])))

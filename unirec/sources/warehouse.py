@@ -74,27 +74,24 @@ class Warehouse:
         rows = log.where(cond).orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
-    def write(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        run_id: str | None = None,
-        partition_by: list[str] | None = None,
-    ) -> DataFrame:
-        """Write ``df`` as a new version of ``layer/name``, commit it and return it read back."""
+    def stage(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> tuple[DataFrame, tuple]:
+        """Write ``df`` as a new version of ``layer/name``; readers see it once the returned entry is committed."""
         version = new_run_id()
         path = f"{self.root}/{layer}/{name}/v={version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        commit = self.spark.createDataFrame(
-            [(layer, name, version, run_id or version, path, datetime.now(timezone.utc).replace(tzinfo=None))],
-            COMMIT_SCHEMA,
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
-        return self.spark.read.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path), (layer, name, version, run_id or version, path)
+
+    def commit(self, entries: list[tuple]) -> None:
+        """Publish staged tables together: their entries go to one file of the log."""
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        log = self.spark.createDataFrame([(*entry, now) for entry in entries], COMMIT_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+
+    def write(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version of ``layer/name``, commit it and return it read back."""
+        written, entry = self.stage(df, layer, name, run_id)
+        self.commit([entry])
+        return written
 
     def read(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
         c = self.committed(layer, name, run_id)

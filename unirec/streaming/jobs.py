@@ -115,17 +115,32 @@ def append_new_rows(rows: DataFrame, path: str, key: str) -> None:
 
 
 # -- daily volume --------------------------------------------------------------------------------
-def daily_extract_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+# Rows arrive at most this many days after rows with a later extract time.
+LATENESS_DAYS = 12
+
+
+def _volumes(parts: DataFrame) -> DataFrame:
+    per_key = parts.groupBy("source", "day", "key").agg(F.sum("n").alias("n"))
+    return per_key.groupBy("source", "day").agg(
+        F.sum("n").cast("long").alias("rows"), F.count("key").alias("distinct_keys")
+    )
+
+
+def daily_extract_volume(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Rows and distinct keys per source and UTC day of extract time, over the three streams.
 
-    Each batch writes its rows counted per (source, day, key) as a partial keyed by the batch
-    id; the result sums them per day. Late rows simply add to their own day.
+    Each batch stores its rows counted per (source, day, key). A day is emitted to the table ``closed`` once a row of
+    its source is so much newer that no row of the day can follow. Should one follow all the same, the day is emitted
+    again, and the newest counts hold. The result adds the days still open when the input ends.
     """
     state = stream_folder(spark, source_dir, "daily_volume")
     part_schema = "source string, day date, key string, n long, batch_id int"
+    closed_schema = "source string, day date, rows long, distinct_keys long, batch_id int"
 
     def keyed(spec: SourceSpec) -> DataFrame:
-        s = extract_stream(spark, source_dir, spec)
+        s = extract_stream(spark, source_dir, spec, max_files_per_trigger=max_files_per_trigger)
         return s.select(
             F.lit(spec.origin).alias("source"), utc_day("extracted_at").alias("day"),
             F.col(spec.key).cast("string").alias("key"),
@@ -134,14 +149,28 @@ def daily_extract_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = keyed(PLACES).unionByName(keyed(DELIVERY)).unionByName(keyed(REGISTRY))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        write_partial(batch.groupBy("source", "day", "key").agg(F.count(F.lit(1)).alias("n")), f"{state}/partials", batch_id)
+        counts = batch.groupBy("source", "day", "key").agg(F.count(F.lit(1)).alias("n"))
+        write_partial(counts.sortWithinPartitions("day"), f"{state}/partials", batch_id)
+        parts = read_partials(spark, f"{state}/partials", part_schema)
+        write_partial(parts.where(F.col("batch_id") == batch_id).select("source", "day").distinct(), f"{state}/days", batch_id)
+        days = read_partials(spark, f"{state}/days", "source string, day date, batch_id int")
+        newest = days.groupBy("source").agg(F.max("day").alias("newest"))
+        complete = days.join(newest, "source").where(F.col("day") < F.date_sub("newest", LATENESS_DAYS))
+        emitted = read_partials(spark, f"{state}/closed", closed_schema).where(F.col("batch_id") < batch_id)
+        due = (
+            complete.where(F.col("batch_id") < batch_id).join(emitted, ["source", "day"], "left_anti")
+            .unionByName(complete.where(F.col("batch_id") == batch_id)).select("source", "day").distinct()
+        )
+        span = due.agg(F.min("day"), F.max("day")).first()  # lets the scan skip files of other days
+        due_parts = parts.where(F.col("day").between(*map(F.lit, span))).join(due, ["source", "day"], "left_semi")
+        write_partial(_volumes(due_parts), f"{state}/closed", batch_id)
 
     run_until_caught_up(stream, f"{state}/checkpoint", count)
+    closed = read_partials(spark, f"{state}/closed", closed_schema).groupBy("source", "day").agg(
+        F.max(F.struct("batch_id", "rows", "distinct_keys")).alias("v")
+    ).select("source", "day", "v.rows", "v.distinct_keys")
     parts = read_partials(spark, f"{state}/partials", part_schema)
-    per_key = parts.groupBy("source", "day", "key").agg(F.sum("n").alias("n"))
-    return per_key.groupBy("source", "day").agg(
-        F.sum("n").cast("long").alias("rows"), F.count("key").alias("distinct_keys")
-    )
+    return closed.unionByName(_volumes(parts.join(closed, ["source", "day"], "left_anti")))
 
 
 # -- store matching ------------------------------------------------------------------------------
