@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from unirec.plans.refresh import GOLD_TABLES, Refresh, refresh_layers, resume_refresh
+from unirec.plans import refresh
+from unirec.plans.refresh import GOLD_TABLES, InvariantError, Refresh, refresh_layers, resume_refresh
 from unirec.sources.warehouse import Warehouse
 
 AS_OF = datetime(2026, 12, 31, 23, 0, 0)
@@ -54,3 +55,13 @@ def test_resume_after_failure_equals_one_run(spark, sf001, first, tmp_path):
     resume_refresh(spark, sf001, wh, "r", as_of=AS_OF)
     assert wh.committed("silver", "consolidated_companies")["version"] == silver_version
     assert _gold_rows(wh, "r") == base
+
+
+def test_gold_tables_that_disagree_are_not_published(spark, first, monkeypatch):
+    wh, _ = first
+    before = {t: wh.committed("gold", t)["version"] for t in GOLD_TABLES}
+    publish = refresh.G.places_bridge
+    monkeypatch.setattr(refresh.G, "places_bridge", lambda links: publish(links).limit(1))
+    with pytest.raises(InvariantError):
+        refresh_layers(spark, wh, ("gold",), run_id="broken", as_of=AS_OF)
+    assert {t: wh.committed("gold", t)["version"] for t in GOLD_TABLES} == before
