@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from unirec.operators import candidates as N
 from unirec.operators import consolidation as C
 from unirec.operators import linkage as L
+from unirec.operators import matching as M
 from unirec.operators import publish as G
 from unirec.operators import clusters as K
 from unirec.operators import reports as R
@@ -468,6 +469,14 @@ def name_similarity_candidates(spark: SparkSession, source_dir: str, threshold:
     return SIM.name_similarity_candidates(b.places(), b.registry(), threshold)
 
 
+def learned_match_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Similar listings and registry rows with the probability that they are one business, learned from tax ids."""
+    b = SourceBuild.for_report(spark, source_dir)
+    places, stores, registry = b.stored_silver_inputs
+    labelled = b.warehouse.write(M.labelled_pairs(stores, registry), "silver", "labelled_pairs")
+    return M.score_listings(places, registry, M.fit_matcher(labelled))
+
+
 def nearby_listing_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings of equal name within 500 metres of each store that exact linking leaves without a listing."""
     b = SourceBuild.for_report(spark, source_dir)
