@@ -59,6 +59,16 @@ def test_repeated_passages_equal_brute_force(documents):
     assert sorted(map(tuple, got.collect())) == removed([(i, (t or "").encode()) for i, t, *_ in rows])
 
 
+def test_passages_repeated_inside_documents_of_many_chunks(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CHUNK", 500)
+    monkeypatch.setattr(repeated_passages, "SHARD", 5000)
+    rng = random.Random(7)
+    passages = ["".join(rng.choices("abcdef ", k=n)) for n in (60, 130, 264)] + ["-" * 200, "=+" * 90]
+    rows = [(i, "".join(rng.choice(passages) + "".join(rng.choices("uvwxyz\n", k=rng.randrange(40))) for _ in range(5)), "en", "a") for i in range(40)]
+    got = repeated_passages.find_repeats(documents(rows))
+    assert sorted(map(tuple, got.collect())) == removed([(i, t.encode()) for i, t, *_ in rows])
+
+
 def test_passages_of_odd_documents(odd_documents):
     assert repeated_passages.find_repeats(odd_documents).count() == odd_documents.count()
     left = repeated_passages.without_repeats(odd_documents)

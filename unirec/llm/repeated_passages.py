@@ -99,19 +99,34 @@ class Chunk:
         owner = np.searchsorted(self.offsets, runs[0], "right") - 1
         return tuple(x[self.named[owner]] for x in (*runs, owner))
 
-    def copies(self, runs: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """(first of its text, covered): whether a run is the first with its text in the chunk, and whether an
-        earlier document of the chunk holds the same text."""
-        start, count, place, anchor, owner = runs
+    def first_copies(self, runs: tuple[np.ndarray, ...]) -> np.ndarray:
+        """For every run the number of the first run with its text in the chunk, which may be itself."""
+        start, count, place, anchor, _ = runs
         if not len(start):
-            return np.empty(0, bool), np.empty(0, bool)
+            return np.empty(0, int)
         powers = np.cumprod(np.full(len(self.data), A))
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.data.astype(np.uint64) + A) * powers)])
         # Sums over equal texts differ by a power of A; bring all to the power of the last byte.
         text = (total[start + count + LENGTH - 1] - total[start]) * powers[len(self.data) - 1 - start]
         text = mix(text ^ mix(anchor + count.astype(np.uint64) + ((place - start).astype(np.uint64) << np.uint64(32))))
         _, first, same = np.unique(text, return_index=True, return_inverse=True)  # documents come in order of their id
-        return first[same] == np.arange(len(start)), self.ids[owner] > self.ids[owner[first[same]]]
+        return first[same]
+
+    def repeated_ranges(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first string, strings) of all repeats, given those that other chunks found in the first copies of runs."""
+        runs = self.runs()
+        start, count, *_, owner = runs
+        first = self.first_copies(runs)
+        covered = self.ids[owner] > self.ids[owner[first]]
+        # Copies within the first one's own document repeat whatever the first one does.
+        found = found[np.argsort(found["at"], kind="stable")]
+        source = np.searchsorted(start, found["at"], "right") - 1
+        rest = np.nonzero(~covered)[0]
+        low, high = (np.searchsorted(source, first[rest], side) for side in ("left", "right"))
+        copy = np.repeat(rest, high - low)
+        each = np.arange(len(copy)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)
+        at = found["at"][each].astype(int) - start[first[copy]] + start[copy]
+        return np.concatenate([start[covered], at]), np.concatenate([count[covered], found["count"][each].astype(int)])
 
 
 def split_by_shard(values: np.ndarray, anchor: np.ndarray, shards: int, chunk: int) -> pa.Table:
@@ -231,7 +246,7 @@ def find_repeats(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
         chunk = Chunk(table)
         runs = chunk.runs()
         known = np.isin(runs[3] >> np.uint64(SHORT), joined(wanted)[0])
-        known &= chunk.copies(runs)[0]
+        known &= chunk.first_copies(runs) == np.arange(len(known))
         start, count, place, anchor, owner = (x[known] for x in runs)
         found = np.zeros(len(start), CONTEXT)
         found["doc"], found["at"] = chunk.ids[owner], start
@@ -243,13 +258,10 @@ def find_repeats(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, repeats: pa.Table) -> pa.Table:
         chunk = Chunk(table)
-        runs = chunk.runs()
-        copied = chunk.copies(runs)[1]
-        found = joined(repeats, FOUND)[0]
+        start, count = chunk.repeated_ranges(joined(repeats, FOUND)[0])
         change = np.zeros(len(chunk.data) + 1, np.int32)
-        for start, count in ((runs[0][copied], runs[1][copied]), (found["at"].astype(int), found["count"].astype(int))):
-            np.add.at(change, start, 1)
-            np.add.at(change, start + count + LENGTH - 1, -1)
+        np.add.at(change, start, 1)
+        np.add.at(change, start + count + LENGTH - 1, -1)
         return chunk_result(chunk, np.cumsum(change[:-1]) > 0, whole_rows)
 
     groups = texts.groupBy("chunk")
