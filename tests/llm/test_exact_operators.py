@@ -109,6 +109,16 @@ def test_near_duplicate_classes_equal_brute_force(documents):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: find(i) for i in parent}
 
 
+def test_near_duplicates_are_found_whatever_their_digest(documents):
+    words = " ".join(f"w{i}" for i in range(100))
+    digests = {text: hashlib.md5(text.encode()).digest() for text in (f"{words} n{i}" for i in range(3000))}
+    low = min(digests, key=digests.get)
+    tildes = [text for text, digest in digests.items() if digest[:1] == b"~"]
+    assert tildes
+    got = near_duplicates.near_duplicate_classes(documents([(i, t, "en", "a") for i, t in enumerate([low, *tildes])]))
+    assert {r.class_id for r in got.collect()} == {0}
+
+
 def test_similarity_of_weighted_shingles():
     rng = np.random.default_rng(5)
     for _ in range(50):

@@ -257,13 +257,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text")
     with small_batches(docs.sparkSession, 32 << 20):
         sketches = stored(sketch(keyed), "sketches")
-    links = similar_texts(sketches)
+    # As hexadecimal digits, for a digest's own bytes could look like the name of a hub.
+    links = similar_texts(sketches).select(F.hex("a").alias("a"), F.hex("b").alias("b"))
     linked = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
     groups = connected_components(linked, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     contents = sketches.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     named = stored(
-        contents.join(groups.select(F.col("node").alias("content"), "cluster"), "content", "left")
-        .withColumn("cluster", F.coalesce("cluster", "content")), "classes",
+        contents.join(groups.select(F.unhex("node").alias("content"), "cluster"), "content", "left")
+        .withColumn("cluster", F.coalesce("cluster", F.hex("content"))), "classes",
     )
     classes = named.join(named.groupBy("cluster").agg(F.min("first_id").alias("class_id")), "cluster")
     return sketches.select("doc_id", "content").join(classes.select("content", "class_id"), "content", "left").select(
