@@ -109,6 +109,17 @@ def test_near_duplicate_classes_equal_brute_force(documents):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: find(i) for i in parent}
 
 
+def test_near_duplicates_that_differ_from_the_original_of_their_family(documents):
+    rows = []
+    for family in range(16):
+        words = [f"f{family}w{i}" for i in range(1000)]
+        copies = [words[:990] + [f"n{n}"] + words[991:] for n in range(6)]
+        # The last is similar to the one before it (0.81) but not to the original (0.785).
+        rows += [(family * 10 + i, " ".join(t), "en", "a") for i, t in enumerate([words, *copies, words[:970], words[:785]])]
+    got = near_duplicates.near_duplicate_classes(documents(rows))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i // 10 * 10 for i, *_ in rows}
+
+
 def test_near_duplicates_are_found_whatever_their_digest(documents):
     words = " ".join(f"w{i}" for i in range(100))
     digests = {text: hashlib.md5(text.encode()).digest() for text in (f"{words} n{i}" for i in range(3000))}

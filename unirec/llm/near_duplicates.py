@@ -8,9 +8,11 @@ the earliest arrival holds the place. A shingle stops as soon as its next arriva
 so most shingles of a long text arrive once. Documents that agree on all places of some band are candidates.
 
 Exact copies count as one text. In every band's bucket only the text that shares most buckets, usually the original
-of a family, is compared with the others, so that a bucket of n texts gives n - 1 pairs. Texts that differ from it
-are compared with each other by signature, in blocks, and only similar pairs leave the block. All pairs are then
-verified on their shingles; connected texts form a class.
+of a family, is compared with all others, so that a bucket of n texts gives n - 1 pairs. Texts that differ from it
+are compared by signature with the bucket's other texts, in blocks, and only similar pairs leave the block. Left out
+are texts so close to the central one that they cannot be similar to any that differs from it: one minus the similarity
+is a distance, for which the triangle inequality holds. All pairs are then verified on their shingles; connected texts
+form a class.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from unirec.llm.text import row_slices, text_buffers, text_bytes
 from unirec.operators.clusters import connected_components
 
 WIDTH, LEAST = 5, 0.8
+FAR = 1 - LEAST + 1e-9  # the largest distance of near duplicates, with room for rounding
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 SLICE = 2 << 20
@@ -171,48 +174,56 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of contents whose shingles are similar enough."""
+def verified(pairs: DataFrame, texts: DataFrame, least: float = LEAST) -> DataFrame:
+    """The pairs (a, b) of contents whose shingles have at least the similarity ``least``, with it as ``alike``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             last, other = None, None
-            keep = []
+            alike = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 if y != last:
                     last, other = y, unpack(y)
-                keep.append(similarity(unpack(x), other) >= LEAST)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                alike.append(similarity(unpack(x), other))
+            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.float64())], names=["a", "b", "alike"])
+            yield found.filter(pa.array([x >= least for x in alike], pa.bool_()))
 
     x = texts.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
     y = texts.select(F.col("content").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary, alike double")
 
 
 def likely_pairs(rest: DataFrame, signatures_: DataFrame) -> DataFrame:
-    """Pairs of texts within a bucket whose signatures agree on ``LIKELY`` of the places.
+    """Pairs of texts within a bucket, at least one of them ``unlike``, whose signatures agree on ``LIKELY`` of the places.
 
-    Large buckets are cut into blocks; each pair of blocks is one group of at most about ``2 * BLOCK`` texts.
+    Large buckets are cut into blocks, those of unlike texts first; each of these and any other block are one group of
+    at most about ``2 * BLOCK`` texts.
     """
-    blocks = rest.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
-    own = F.pmod(F.xxhash64("content"), "blocks").cast("int")
+    unlike = F.count_if("unlike")
+    blocks = rest.groupBy("bucket").agg(
+        F.ceil(unlike / BLOCK).cast("int").alias("first"), F.ceil((F.count("*") - unlike) / BLOCK).cast("int").alias("second")
+    )
+    draw = F.xxhash64("content")
+    own = F.when(F.col("unlike"), F.pmod(draw, "first")).otherwise(F.col("first") + F.pmod(draw, F.greatest("second", F.lit(1))))
+    others = F.col("first") + F.when(F.col("unlike"), F.col("second")).otherwise(0)
     spread = (
-        rest.join(blocks, "bucket").withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rest.join(blocks, "bucket").withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .select("bucket", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "content")
         .join(signatures_, "content")
     )
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         places = np.stack([np.frombuffer(x, np.uint32) for x in group["signature"]])
-        content, own_ = group["content"].to_numpy(), group["own"].to_numpy()
+        content, here = group["content"].to_numpy(), (group["own"] == group["p"]).to_numpy()
         same_block = group["p"].iat[0] == group["q"].iat[0]
+        left = np.nonzero(here)[0]
+        right = left if same_block else np.nonzero(~here)[0]
+        facing = places[right]
         a, b = [], []
-        for i in range(len(places) - 1):
-            alike = (places[i + 1 :] == places[i]).mean(1) >= LIKELY
-            if not same_block:
-                alike &= own_[i + 1 :] != own_[i]
-            for j in np.nonzero(alike)[0] + i + 1:
+        for n, i in enumerate(left):
+            skip = n + 1 if same_block else 0
+            for j in right[skip:][(facing[skip:] == places[i]).mean(1) >= LIKELY]:
                 a.append(min(content[i], content[j]))
                 b.append(max(content[i], content[j]))
         return pd.DataFrame({"a": a, "b": b})
@@ -238,13 +249,19 @@ def similar_texts(sketches: DataFrame) -> DataFrame:
     )
     texts = stored(texts, "texts")
     with small_batches(spark):
-        links = stored(verified(to_hub.select("a", "b").distinct(), texts), "links")
-    rest = stored(to_hub.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("content")), "rest")
+        near = stored(verified(to_hub.select("a", "b").distinct(), texts, 1 - 2 * FAR), "links")
+    links = near.where(F.col("alike") >= LEAST)
+    rest = to_hub.join(near, ["a", "b"], "left").select(
+        "bucket", F.col("a").alias("content"), F.coalesce("alike", F.lit(0.0)).alias("alike")
+    ).withColumn("unlike", F.col("alike") < LEAST)
+    closest = rest.where("unlike").groupBy("bucket").agg(F.max("alike").alias("closest"))
+    rest = rest.join(closest, "bucket").where(F.col("unlike") | (F.col("alike") <= F.col("closest") + FAR))
+    rest = stored(rest.select("bucket", "content", "unlike"), "rest")
     several = rest.groupBy("bucket").count().where("count > 1")
     tried = likely_pairs(rest.join(several.select("bucket"), "bucket"), texts.select("content", "signature"))
     with small_batches(spark):
         more = stored(verified(tried, texts), "links")
-    return links.unionByName(more)
+    return links.unionByName(more).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
