@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.llm import language_id, main_text, mixing, near_duplicates, quality_classifier, quality_rules, segmentation, topk_search, url_filter
+from unirec.llm import dense_ranking, language_id, main_text, mixing, near_duplicates, quality_classifier, quality_rules
+from unirec.llm import personal_data as private
 from unirec.llm import repeated_passages as passages
+from unirec.llm import segmentation, topk_search, url_filter
+from unirec.llm import vector_codes as codes
 
 URL_RULES = [
     url_filter.Rule("net", "/", "block"),
@@ -75,3 +78,18 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page with its main text and that text's length in characters."""
     return main_text.extract_text(table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable vector with its code of one byte for each quarter and the error that the code leaves."""
+    return codes.compress(table(spark, source_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that share most with it by weighted terms."""
+    return dense_ranking.rank_documents(table(spark, source_dir, "benchmark"), table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the e-mail and IP addresses, card numbers and phone numbers in its text."""
+    return private.find_personal_data(table(spark, source_dir, "documents"))
