@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from unirec.operators.snapshot import incremental_merge, latest_per_key, merge_into_snapshot
 from unirec.sources.extracts import read_extract
-from unirec.sources.snapshot_log import SnapshotLog, read_if_present
+from unirec.sources.snapshot_log import SnapshotLog
+from unirec.sources.warehouse import Warehouse, read_if_present
 
 
 def _rows(df):
@@ -44,26 +45,44 @@ def test_incremental_merge_flags_changes_and_equals_full_snapshot(spark, sf001,
     untouched = merged.where("NOT changed").drop("changed")
     assert untouched.exceptAll(stored).count() == 0
 
-    snap = SnapshotLog(spark, str(tmp_path / "snap"), "cnpj")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    snap = SnapshotLog(wh, "snap", "cnpj")
     snap.merge(older, "older")
-    kept = {f.name for f in (tmp_path / "snap").iterdir()}
-    out = snap.merge(newer, "newer")
+    snap.merge(newer, "newer")
+    out = snap.read(changed_by="newer")
     assert _rows(out.drop("changed")) == _rows(latest_per_key(raw, "cnpj"))
     changed = sorted(r.cnpj for r in merged.where("changed").collect())
     assert sorted(r.cnpj for r in out.where("changed").collect()) == changed
-    # Only changed rows are written, and no stored file is touched.
-    assert kept <= {f.name for f in (tmp_path / "snap").iterdir()} | {"_SUCCESS", "._SUCCESS.crc"}
-    assert spark.read.parquet(snap.path).where("_batch = 'newer'").count() == len(changed)
-
-
-def test_a_merge_that_stops_midway_loses_nothing(spark, sf001, tmp_path):
-    raw = read_extract(spark, sf001, "tax_registry")
-    older, newer = raw.where("extracted_at < '2026-07-01'"), raw.where("extracted_at >= '2026-07-01'")
-    snap = SnapshotLog(spark, str(tmp_path / "snap"), "cnpj")
-    snap.merge(older, "0")
-    snap.append(latest_per_key(newer, "cnpj").limit(20), "1")  # what a stopped write may leave
-    assert _rows(snap.merge(newer, "1").drop("changed")) == _rows(latest_per_key(raw, "cnpj"))
-    assert _rows(snap.merge(newer, "1").drop("changed")) == _rows(latest_per_key(raw, "cnpj"))
+    # Only changed rows are written.
+    assert spark.read.parquet(wh.history("raw", "snap")[-1]["path"]).count() == len(changed)
+
+
+def test_many_batches_are_folded_while_readers_go_on(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    snap = SnapshotLog(wh, "snap", "k", newest="at", gone="v IS NULL", fold_after=4)
+    want, reader = {}, None
+    for n in range(12):
+        rows = [(f"k{i}", None if i % 5 == n % 5 else n, n if i % 3 else 20 - n) for i in range(n, n + 6)]
+        snap.merge(spark.createDataFrame(rows, "k string, v int, at int"), str(n))
+        for k, v, at in rows:
+            want[k] = max(want.get(k, (-1, None)), (at, v), key=lambda x: x[0])
+        if n == 3:
+            reader, seen = snap.read(), _rows(snap.read())
+    assert _rows(snap.read()) == sorted((k, v, at) for k, (at, v) in want.items() if v is not None)
+    assert len(snap._live()) <= 4 and _rows(reader) == seen
+    before = len(wh.history("raw", "snap"))
+    snap.merge(spark.createDataFrame([("k0", 99, 99)], "k string, v int, at int"), "3")  # merged and folded long ago
+    assert len(wh.history("raw", "snap")) == before
+
+
+def test_a_merge_that_stops_midway_loses_nothing(spark, tmp_path):
+    snap = SnapshotLog(Warehouse(spark, str(tmp_path / "wh")), "snap", "k", newest="at")
+    old, new = (spark.createDataFrame(rows, "k string, at int") for rows in ([("a", 1), ("b", 1)], [("a", 2), ("c", 2)]))
+    snap.merge(old, "0")
+    snap.stage(new, "1")  # written, but never committed
+    assert _rows(snap.read()) == [("a", 1), ("b", 1)]
+    snap.merge(new, "1")
+    assert _rows(snap.read()) == [("a", 2), ("b", 1), ("c", 2)]
 
 
 def test_only_a_missing_path_counts_as_nothing_stored(spark, tmp_path):

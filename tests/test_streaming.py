@@ -45,6 +45,14 @@ def test_registry_status_stream_equals_history(spark, sf001):
     _same(got.select("cnpj", "status", "as_of", "changes"), exp.select("cnpj", "status", "as_of", "changes"))
 
 
+def test_registry_status_with_late_rows_in_many_batches(spark, sf001, tmp_path):
+    raw = read_extract(spark, sf001, "tax_registry")
+    for n in range(4):  # every batch has rows of all days
+        raw.where(F.pmod(F.xxhash64("cnpj", "extracted_at"), F.lit(4)) == n).coalesce(1).write.mode("append").parquet(str(tmp_path / "tax_registry.parquet"))
+    got = streaming.stream_registry_status(spark, str(tmp_path), max_files_per_trigger=1)
+    _same(got, streaming.stream_registry_status(spark, sf001))
+
+
 def test_store_matches_stream_equals_batch(spark, sf001):
     got = streaming.stream_store_registry_matches(spark, sf001)
     b = SourceBuild(spark, sf001)

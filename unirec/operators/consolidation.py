@@ -49,7 +49,7 @@ def _typed_null(name: str) -> Column:
     return F.lit(None).cast(_TYPES.get(name, "string")).alias(name)
 
 
-def _place_pairs(store_registry: DataFrame, places: DataFrame) -> DataFrame:
+def place_pairs(store_registry: DataFrame, places: DataFrame) -> DataFrame:
     """Part A pairs: store-registry rows, then location places (``pl_*``), then address places (``pa_*``)."""
     pl = L.prefixed(places, "pl_", L.PLACE_COLS)
     j = L.left_join_spread(store_registry, pl, ["s_latitude", "s_longitude"], ["pl_latitude", "pl_longitude"], "s_slug")
@@ -87,7 +87,7 @@ def _one_place_pairs(store_registry: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _part_a(pairs: DataFrame) -> DataFrame:
+def delivery_records(pairs: DataFrame) -> DataFrame:
     def pl(c: str) -> Column:
         return F.coalesce(F.col(f"pl_{c}"), F.col(f"pa_{c}"))
 
@@ -126,7 +126,7 @@ def _part_a(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _part_b(best: DataFrame) -> DataFrame:
+def place_records(best: DataFrame) -> DataFrame:
     """Orphan places with their best registry row (``w_*`` columns of ``best_registry_match``)."""
     def w(c: str) -> Column:
         return F.col(f"w_{c}")
@@ -160,7 +160,7 @@ def _part_b(best: DataFrame) -> DataFrame:
     )
 
 
-def _part_c(orphans: DataFrame) -> DataFrame:
+def registry_records(orphans: DataFrame) -> DataFrame:
     return orphans.select(
         _typed_null("sk_ifood"),
         _typed_null("sk_google"),
@@ -196,8 +196,8 @@ def company_records(
     if variant not in VARIANTS:
         raise ValueError(f"unknown variant {variant!r}; expected one of {VARIANTS}")
     store_registry = L.stores_with_registry(delivery, registry)
-    pairs = _one_place_pairs(store_registry, places) if variant == ONE_PLACE else _place_pairs(store_registry, places)
-    part_a = _part_a(pairs)
+    pairs = _one_place_pairs(store_registry, places) if variant == ONE_PLACE else place_pairs(store_registry, places)
+    part_a = delivery_records(pairs)
 
     if variant == LOSSLESS:
         held = part_a.select(F.col("google_cid").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
@@ -205,11 +205,14 @@ def company_records(
     else:
         orphans = L.orphan_places(L.places_with_usage(delivery, places))
     best = L.best_registry_match(orphans, registry)
-    part_b = _part_b(best)
-    part_c = _part_c(L.orphan_registry(registry, delivery, best))
+    part_b = place_records(best)
+    part_c = registry_records(L.orphan_registry(registry, delivery, best))
 
-    unioned = part_a.unionByName(part_b).unionByName(part_c)
-    return unioned.select(
+    return with_company_ids(part_a.unionByName(part_b).unionByName(part_c))
+
+
+def with_company_ids(records: DataFrame) -> DataFrame:
+    return records.select(
         entity_id("ifood_slug", "google_cid", "rfb_document_number").alias("company_id"), *CONSOLIDATED
     )
 

@@ -11,13 +11,13 @@ deterministic whatever the batch boundaries or arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, ts: str = "extracted_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, ts: Column | str = "extracted_at") -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``ts``, all columns as given."""
-    w = Window.partitionBy(key).orderBy(F.col(ts).desc())
+    w = Window.partitionBy(key).orderBy((F.col(ts) if isinstance(ts, str) else ts).desc())
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_rank", F.row_number().over(w))

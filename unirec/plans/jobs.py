@@ -7,6 +7,7 @@ warehouse of that folder (see :mod:`unirec.sources.warehouse`) and return what w
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ from unirec.operators import reports as R
 from unirec.operators import sampling as S
 from unirec.operators import similarity as SIM
 from unirec.operators import staging
-from unirec.operators.snapshot import merge_into_snapshot
 from unirec.plans import refresh
 from unirec.plans.context import SourceBuild
 from unirec.sources.csv import read_csv_extract
@@ -36,16 +36,25 @@ from unirec.sources.extracts import (
     read_extract_in_arrival_order,
 )
 from unirec.sources.extracts import ingest_raw_sources as ingest
-from unirec.sources.warehouse import Warehouse
+from unirec.sources.snapshot_log import SnapshotLog
+from unirec.sources.warehouse import Warehouse, new_run_id
 
 
 # -- snapshots -------------------------------------------------------------------------------
+DATED_FOLDER = re.compile(r"(.+)/(\d{4}-?\d{2}-?\d{2})/?")
+
+
 def _upsert_snapshot(spark: SparkSession, source_dir: str, spec: SourceSpec) -> DataFrame:
-    b = SourceBuild(spark, source_dir)
-    wh = b.warehouse
-    name = f"snapshot_{spec.table}"
-    stored = wh.read("raw", name) if wh.exists("raw", name) else None
-    return wh.write(merge_into_snapshot(stored, b.extract(spec.origin), spec.key), "raw", name)
+    """Merge a folder's extracts into the stored snapshot.
+
+    Folders named after a date are deliveries of one dataset: they share a snapshot, and each is merged once. Any other
+    folder is a dataset of its own, merged anew each time, since files may have been added.
+    """
+    dated = DATED_FOLDER.fullmatch(source_dir)
+    dataset, batch = dated.groups() if dated else (source_dir, new_run_id())
+    snapshot = SnapshotLog(Warehouse.for_sources(spark, dataset), f"merged_{spec.table}", spec.key)
+    snapshot.merge(read_extract(spark, source_dir, spec.table), batch)
+    return snapshot.read()
 
 
 def snapshot_place_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,8 +175,8 @@ def tax_ids_not_in_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- consolidation and gold --------------------------------------------------------------------
 def company_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ids of every consolidated company row: its store, listing and registry record."""
-    return C.company_links(SourceBuild.for_report(spark, source_dir).link_rows())
+    """Ids of every consolidated company row: its store, listing and registry record. Writes the silver table."""
+    return C.company_links(SourceBuild(spark, source_dir).records())
 
 
 def company_links_lossless(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,16 +455,19 @@ def transitive_company_clusters(spark: SparkSession, source_dir: str) -> DataFra
     return Warehouse.for_sources(spark, source_dir).write(found, "gold", "company_clusters")
 
 
-def stable_company_ids(spark: SparkSession, source_dir: str, before: datetime = MID_YEAR) -> DataFrame:
-    """An id for each cluster of linked records that survives the refresh of ``before`` and the current one.
+def stable_company_ids(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, before: datetime | None = None
+) -> DataFrame:
+    """An id for each cluster of linked records that survives later refreshes.
 
-    The ids of each refresh are stored as ``gold/company_ids``, from which the next one carries them over.
+    Each call is one refresh, numbered from 1. It takes over the ids that the one before stored as ``gold/company_ids``
+    in the warehouse. ``before`` leaves out extracts from this time on.
     """
-    wh = Warehouse.for_sources(spark, source_dir)
-    old = _clusters(SourceBuild.for_report(spark, source_dir, before=before))
-    stored = wh.write(K.carry_over_ids(None, old, "1"), "gold", "company_ids")
-    new = _clusters(SourceBuild.for_report(spark, source_dir))
-    return wh.write(K.carry_over_ids(stored, new, "2"), "gold", "company_ids")
+    wh = warehouse or Warehouse.for_sources(spark, source_dir)
+    refreshes = len(wh.history("gold", "company_ids"))
+    stored = wh.read("gold", "company_ids") if refreshes else None
+    clusters = _clusters(SourceBuild.for_report(spark, source_dir, before=before))
+    return wh.write(K.carry_over_ids(stored, clusters, str(refreshes + 1)), "gold", "company_ids")
 
 
 def cluster_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -532,8 +544,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_selected_layers(spark: SparkSession, source_dir: str, layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
-    """Rebuild only the chosen layers from the stored layer below; returns the coverage report.
+    """Rebuild only the chosen layers from the stored layer below.
 
+    Returns the coverage report if gold is among them, else the tables written.
     If the folder's warehouse lacks a snapshot of any source, the raw layer is built first; if it has all, the raw
     layer stays as it is.
     """

@@ -130,6 +130,8 @@ class Refresh:
         if layers == ["raw"]:
             return snaps
         staged = self.bronze(snaps)
+        if not {"silver", "gold"} & set(layers):
+            return staged
         if "silver" in layers:
             p, d, r, recs = self.silver(staged)
         else:
@@ -161,8 +163,13 @@ def refresh_layers(
     spark: SparkSession, warehouse: Warehouse, layers: Sequence[str], run_id: str | None = None,
     as_of: datetime | None = None, source_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild only ``layers`` from the stored layer below; returns the coverage report row."""
-    return Refresh(spark, source_dir, warehouse, run_id, as_of).run(layers)["coverage"]
+    """Rebuild only ``layers`` from the stored layer below.
+
+    Returns the coverage report row if gold is among them, else (layer, name) of each table written.
+    """
+    refresh = Refresh(spark, source_dir, warehouse, run_id, as_of)
+    result = refresh.run(layers)
+    return result["coverage"] if "coverage" in result else warehouse.written_by(refresh.run_id)
 
 
 def resume_refresh(

@@ -18,15 +18,25 @@ import time
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unirec.sources.snapshot_log import read_if_present
-
 COMMITS = "_commits"
 COMMIT_SCHEMA = "layer string, name string, version string, run_id string, path string, committed_at timestamp"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other failure is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def warehouse_root(spark: SparkSession) -> str:
     conf = spark.conf
     explicit = conf.get("unirec.warehouse.dir", None)
@@ -74,6 +84,18 @@ class Warehouse:
         rows = log.where(cond).orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
+    def history(self, layer: str, name: str) -> list[dict]:
+        """All commits of a table, oldest first."""
+        log = self._commits()
+        rows = [] if log is None else log.where((F.col("layer") == layer) & (F.col("name") == name)).collect()
+        return sorted((r.asDict() for r in rows), key=lambda r: (r["committed_at"], r["version"]))
+
+    def written_by(self, run_id: str) -> DataFrame:
+        """(layer, name) of the tables that a run has published."""
+        log = self._commits()
+        log = self.spark.createDataFrame([], COMMIT_SCHEMA) if log is None else log
+        return log.where(F.col("run_id") == run_id).select("layer", "name")
+
     def stage(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> tuple[DataFrame, tuple]:
         """Write ``df`` as a new version of ``layer/name``; readers see it once the returned entry is committed."""
         version = new_run_id()

@@ -3,17 +3,17 @@ every extract file available now, and returns the maintained result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unirec.functions import mask_tax_id
 from unirec.functions.dates import utc_day
-from unirec.operators import reports
 from unirec.operators.linkage import left_join_spread
 from unirec.operators.snapshot import latest_per_key
 from unirec.plans.context import SourceBuild
 from unirec.sources.extracts import DELIVERY, PLACES, REGISTRY, SourceSpec
 from unirec.sources.snapshot_log import SnapshotLog, read_if_present
+from unirec.sources.warehouse import Warehouse
 from unirec.streaming.common import (
     extract_stream,
     read_partials,
@@ -34,7 +34,7 @@ def maintain_snapshot(
     Returns the snapshot and the per-batch row counts. A late row with an older extract time
     never replaces a newer one, and a replayed batch changes nothing.
     """
-    snap = SnapshotLog(spark, f"{state}/table", spec.key)
+    snap = SnapshotLog(Warehouse(spark, state), spec.table, spec.key)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -55,38 +55,54 @@ def stream_delivery_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- registry status ---------------------------------------------------------------------------
-def stream_registry_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def day_summaries(rows: DataFrame) -> DataFrame:
+    """Per tax id and UTC day: first and last status, time of the last one, and changes within the day."""
+    in_time = Window.partitionBy("cnpj", "day").orderBy("extracted_at")
+    before = F.lag(F.struct("situacao_cadastral")).over(in_time)
+    changed = before.isNotNull() & ~before.situacao_cadastral.eqNullSafe(F.col("situacao_cadastral"))
+    status = F.struct(F.col("situacao_cadastral").alias("status"))
+    return rows.withColumn("changed", changed).groupBy("cnpj", "day").agg(
+        F.min_by(status, "extracted_at").alias("first"), F.max_by(status, "extracted_at").alias("last"),
+        F.max("extracted_at").alias("as_of"), F.count_if("changed").alias("inner_changes"),
+    )
+
+
+def status_from_summaries(days: DataFrame) -> DataFrame:
+    """(cnpj, status, as_of, changes) from day summaries: changes within days and from one day to the next."""
+    before = F.lag("last").over(Window.partitionBy("cnpj").orderBy("day"))
+    overnight = (before.isNotNull() & ~before.status.eqNullSafe(F.col("first.status"))).cast("long")
+    return days.withColumn("changes", F.col("inner_changes") + overnight).groupBy("cnpj").agg(
+        F.max_by("last", "day").alias("last"), F.max("as_of").alias("as_of"), F.sum("changes").alias("changes")
+    ).select("cnpj", F.col("last.status").alias("status"), "as_of", "changes")
+
+
+def stream_registry_status(
+    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Current registration status per tax id, its time, and how often it changed.
 
-    Each batch's distinct (tax id, extract time, status) rows are kept as state; the status of
-    every tax id the batch touched is then recomputed from its whole history and upserted, so
-    out-of-order extracts are placed where they belong in time.
+    The state is a summary per tax id and day. A batch adds its rows to the stored ones of the same days and summarises
+    only these days anew, so late rows find their place in time and no batch rereads the whole history.
     """
     state = stream_folder(spark, source_dir, "registry_status")
-    hist_schema = "cnpj string, extracted_at timestamp, situacao_cadastral string, batch_id int"
-    result = SnapshotLog(spark, f"{state}/status", "cnpj", ts="written_by")
+    history_schema = "cnpj string, extracted_at timestamp, situacao_cadastral string, day date, batch_id int"
+    summaries = SnapshotLog(Warehouse(spark, state), "day_summaries", "tax_id_day", newest=None)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("cnpj", "extracted_at", "situacao_cadastral").where(F.col("cnpj").isNotNull()).distinct()
-        write_partial(rows, f"{state}/history", batch_id)
-        history = read_partials(spark, f"{state}/history", hist_schema).drop("batch_id")
-        touched = rows.select("cnpj").distinct()
-        mine = history.join(touched, "cnpj", "left_semi")
-        periods = reports.registry_status_history(mine)
-        status = periods.groupBy("cnpj").agg(
-            F.max_by(F.struct(F.col("status")), F.col("valid_from")).alias("_cur"),
-            F.max("valid_from").alias("_from"),
-            (F.count(F.lit(1)) - 1).alias("changes"),
-        )
-        latest = mine.groupBy("cnpj").agg(F.max("extracted_at").alias("as_of"))
-        fresh_rows = status.join(latest, "cnpj").select(
-            "cnpj", F.col("_cur.status").alias("status"), "as_of", "changes"
-        )
-        result.append(fresh_rows.withColumn("written_by", F.lit(batch_id)), str(batch_id))
-
-    stream = extract_stream(spark, source_dir, REGISTRY)
+        rows = batch.where("cnpj IS NOT NULL").select(
+            "cnpj", "extracted_at", "situacao_cadastral", utc_day("extracted_at").alias("day")).distinct()
+        # Files hold few days each, so that a later batch skips those it does not touch.
+        write_partial(rows.repartitionByRange("day").sortWithinPartitions("day"), f"{state}/history", batch_id)
+        history = read_partials(spark, f"{state}/history", history_schema)
+        mine = history.where(F.col("batch_id") == batch_id)
+        days = [r.day for r in mine.select("day").distinct().collect()]
+        same_days = history.where(F.col("day").isin(days)).drop("batch_id").distinct()
+        fresh = day_summaries(same_days.join(mine.select("cnpj", "day").distinct(), ["cnpj", "day"], "left_semi"))
+        summaries.merge(fresh.withColumn("tax_id_day", F.concat_ws(" ", "day", "cnpj")), str(batch_id))
+
+    stream = extract_stream(spark, source_dir, REGISTRY, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, f"{state}/checkpoint", update)
-    return result.read().select("cnpj", "status", "as_of", "changes")
+    return status_from_summaries(summaries.read())
 
 
 # -- de-duplication ----------------------------------------------------------------------------
@@ -183,7 +199,7 @@ def stream_store_registry_matches(spark: SparkSession, source_dir: str) -> DataF
     state = stream_folder(spark, source_dir, "store_matches")
     reg = SourceBuild(spark, source_dir).registry()
     counts = reg.groupBy(F.col("cnpj").alias("_rid")).agg(F.count(F.lit(1)).alias("_m"))
-    table = SnapshotLog(spark, f"{state}/table", "slug")
+    table = SnapshotLog(Warehouse(spark, state), "matches", "slug")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, "slug").select("slug", "extracted_at", mask_tax_id("cnpj").alias("store_cnpj"))
