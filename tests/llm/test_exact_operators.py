@@ -130,6 +130,53 @@ def test_near_duplicates_are_found_whatever_their_digest(documents):
     assert {r.class_id for r in got.collect()} == {0}
 
 
+def numbered_shingles(texts):
+    """(numbers, counts) of each text's shingles, as the operator's own similarity takes them."""
+    numbers, out = {}, []
+    for text in texts:
+        counts = {numbers.setdefault(run, len(numbers)): n for run, n in shingles(text).items()}
+        out.append((np.array(sorted(counts)), np.array([counts[k] for k in sorted(counts)], float)))
+    return out
+
+
+def test_large_family_gives_fewer_links_than_texts(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 60)
+    rng = random.Random(16)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):  # most copies differ too much from one another, yet all are connected through others
+        copy = list(words)
+        for _ in range(rng.randrange(7)):
+            copy[rng.randrange(150)] = f"n{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy), "en", "a"))
+    docs = documents(rows)
+    sketches = near_duplicates.stored(near_duplicates.sketch(docs), "sketches")
+    links = near_duplicates.similar_texts(sketches)
+    assert links.count() < 10 * len(rows)
+    weights = numbered_shingles([t for _, t, *_ in rows])
+    group = list(range(len(rows)))
+    for a, b in combinations(range(len(rows)), 2):
+        if group[a] != group[b] and near_duplicates.similarity(weights[a], weights[b]) >= 0.8:
+            group = [group[a] if g == group[b] else g for g in group]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    pairs = [(a, b) for a, b in combinations(range(len(rows)), 2) if group[a] == group[b]]
+    assert sum(found[a] == found[b] for a, b in pairs) > 0.99 * len(pairs)
+    assert all(group[a] == group[b] for a, b in combinations(range(len(rows)), 2) if found[a] == found[b])
+
+
+def test_recall_against_all_similar_pairs_of_a_corpus(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    texts = {" ".join((r.text or "").split()): r.doc_id for r in docs.collect()}
+    weights, holders = dict(zip(texts.values(), numbered_shingles(texts))), defaultdict(list)
+    for doc, (runs, _) in weights.items():
+        for run in runs.tolist():
+            holders[run].append(doc)
+    pairs = {pair for docs_ in holders.values() for pair in combinations(sorted(docs_), 2)}
+    alike = [(a, b) for a, b in pairs if near_duplicates.similarity(weights[a], weights[b]) >= 0.8]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert alike and all(found[a] == found[b] for a, b in alike)
+
+
 def test_similarity_of_weighted_shingles():
     rng = np.random.default_rng(5)
     for _ in range(50):

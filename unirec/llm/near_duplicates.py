@@ -9,10 +9,11 @@ so most shingles of a long text arrive once. Documents that agree on all places
 
 Exact copies count as one text. In every band's bucket only the text that shares most buckets, usually the original
 of a family, is compared with all others, so that a bucket of n texts gives n - 1 pairs. Texts that differ from it
-are compared by signature with the bucket's other texts, in blocks, and only similar pairs leave the block. Left out
-are texts so close to the central one that they cannot be similar to any that differs from it: one minus the similarity
-is a distance, for which the triangle inequality holds. All pairs are then verified on their shingles; connected texts
-form a class.
+are compared with the bucket's other texts, in blocks that hold signatures and shingles. A block keeps track of which
+texts are connected already, at first those like the central one, and verifies and reports only pairs that connect more,
+so it reports fewer links than it has texts. Left out are texts so close to the central one that they cannot be similar
+to any that differs from it: one minus the similarity is a distance, for which the triangle inequality holds. Connected
+texts form a class.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unirec.llm.storage import small_batches, stored
@@ -35,7 +36,7 @@ FAR = 1 - LEAST + 1e-9  # the largest distance of near duplicates, with room for
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 SLICE = 2 << 20
-BLOCK = 1000
+BLOCK, BLOCK_BYTES = 1000, 16 << 20
 # A pair of similarity 0.8 agrees on fewer than this share of 120 places about once in 100,000 times.
 LIKELY = 0.64
 
@@ -193,40 +194,61 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float = LEAST) -> DataFr
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary, alike double")
 
 
-def likely_pairs(rest: DataFrame, signatures_: DataFrame) -> DataFrame:
-    """Pairs of texts within a bucket, at least one of them ``unlike``, whose signatures agree on ``LIKELY`` of the places.
+def connecting_pairs(places: np.ndarray, shingles: list[bytes], group: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Verified pairs of ``left`` and ``right`` texts that connect all groups which similar pairs between them connect.
+
+    ``group`` numbers the texts that are connected from the start alike.
+    """
+    group, links, opened = group.copy(), [], {}
+
+    def weighted(i: int) -> tuple[np.ndarray, np.ndarray]:
+        if i not in opened:
+            opened[i] = unpack(shingles[i])
+        return opened[i]
+
+    facing = places[right]
+    for i in left:
+        agree = (facing == places[i]).mean(1)
+        open_ = np.nonzero((agree >= LIKELY) & (group[right] != group[i]))[0]
+        for j in right[open_[np.argsort(-agree[open_], kind="stable")]]:
+            if group[j] != group[i] and similarity(weighted(i), weighted(j)) >= LEAST:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def links_within_buckets(rest: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the texts of each bucket with those ``unlike`` its central text, as far as similar.
 
     Large buckets are cut into blocks, those of unlike texts first; each of these and any other block are one group of
-    at most about ``2 * BLOCK`` texts.
+    at most about ``2 * BLOCK`` texts and ``2 * BLOCK_BYTES`` of shingles.
     """
-    unlike = F.count_if("unlike")
-    blocks = rest.groupBy("bucket").agg(
-        F.ceil(unlike / BLOCK).cast("int").alias("first"), F.ceil((F.count("*") - unlike) / BLOCK).cast("int").alias("second")
-    )
+    sized = rest.join(texts.select("content", F.octet_length("shingles").alias("bytes")), "content")
+
+    def needed(which: Column) -> Column:
+        size = F.coalesce(F.sum(F.when(which, F.col("bytes"))), F.lit(0))
+        return F.ceil(F.greatest(F.count_if(which) / BLOCK, size / BLOCK_BYTES)).cast("int")
+
+    blocks = sized.groupBy("bucket").agg(needed(F.col("unlike")).alias("first"), needed(~F.col("unlike")).alias("second"))
     draw = F.xxhash64("content")
     own = F.when(F.col("unlike"), F.pmod(draw, "first")).otherwise(F.col("first") + F.pmod(draw, F.greatest("second", F.lit(1))))
     others = F.col("first") + F.when(F.col("unlike"), F.col("second")).otherwise(0)
     spread = (
         rest.join(blocks, "bucket").withColumn("own", own.cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-        .select("bucket", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "content")
-        .join(signatures_, "content")
+        .select("bucket", "own", "unlike", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "content")
+        .join(texts, "content")
     )
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        places = np.stack([np.frombuffer(x, np.uint32) for x in group["signature"]])
-        content, here = group["content"].to_numpy(), (group["own"] == group["p"]).to_numpy()
-        same_block = group["p"].iat[0] == group["q"].iat[0]
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("content")  # so that buckets with the same texts find the same links
+        places = np.stack([np.frombuffer(x, np.uint32) for x in rows["signature"]])
+        content, here = rows["content"].to_numpy(), (rows["own"] == rows["p"]).to_numpy()
         left = np.nonzero(here)[0]
-        right = left if same_block else np.nonzero(~here)[0]
-        facing = places[right]
-        a, b = [], []
-        for n, i in enumerate(left):
-            skip = n + 1 if same_block else 0
-            for j in right[skip:][(facing[skip:] == places[i]).mean(1) >= LIKELY]:
-                a.append(min(content[i], content[j]))
-                b.append(max(content[i], content[j]))
-        return pd.DataFrame({"a": a, "b": b})
+        right = left if rows["p"].iat[0] == rows["q"].iat[0] else np.nonzero(~here)[0]
+        group = np.where(rows["unlike"], np.arange(len(rows)), -1)
+        found = connecting_pairs(places, rows["shingles"].tolist(), group, left, right)
+        return pd.DataFrame({"a": [content[i] for i, _ in found], "b": [content[j] for _, j in found]})
 
     return spread.groupBy("bucket", "p", "q").applyInPandas(run, "a binary, b binary").distinct()
 
@@ -258,10 +280,8 @@ def similar_texts(sketches: DataFrame) -> DataFrame:
     rest = rest.join(closest, "bucket").where(F.col("unlike") | (F.col("alike") <= F.col("closest") + FAR))
     rest = stored(rest.select("bucket", "content", "unlike"), "rest")
     several = rest.groupBy("bucket").count().where("count > 1")
-    tried = likely_pairs(rest.join(several.select("bucket"), "bucket"), texts.select("content", "signature"))
-    with small_batches(spark):
-        more = stored(verified(tried, texts), "links")
-    return links.unionByName(more).select("a", "b")
+    more = stored(links_within_buckets(rest.join(several.select("bucket"), "bucket"), texts), "links")
+    return links.select("a", "b").unionByName(more)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
