@@ -1,11 +1,10 @@
 """Transitive clusters of linked records: connected components of the exact-link graph.
 
-Minimum-label propagation with pointer jumping. Each round every node takes the smallest
-label among itself and its neighbours (a grouped ``min``, combined map-side, so a hub such
-as a shared kitchen's tax id costs one aggregate row per task), then jumps to its label's
-label, which roughly halves the remaining distance. Labels are node names, so the final
-label of a component is its smallest node name. Each round's labels are checkpointed to the
-session's checkpoint folder to keep the plan short and to survive lost executors.
+Every round turns the edges into stars in two steps. The large step connects each node's larger neighbours with the
+smallest node it knows, the small step does so with its smaller neighbours and itself. Edges never become more, long
+paths shrink by a constant factor or better, and in the end every node has one edge, to the smallest name of its
+component. A hub such as a shared kitchen's tax id costs one row of a grouped ``min`` per task. Each round's edges are
+checkpointed to the session's checkpoint folder to keep the plan short and to survive lost executors.
 """
 
 from __future__ import annotations
@@ -43,41 +42,39 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect each node's larger neighbours with the smallest of its neighbours and itself."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbours with the smallest of them; edges lead from ``u`` to smaller ``v``."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return smallest.withColumnRenamed("m", "v").unionByName(moved).distinct()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, cluster, cluster_size) for every node; ``edges`` has ``src`` and ``dst`` node names.
 
     Isolated nodes are clusters of size 1. Edge endpoints missing from ``nodes`` are added, except for hubs, which
     connect records but are none.
     """
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = _cut(und)
-    all_nodes = nodes.select("node").unionByName(und.select(F.col("src").alias("node"))).distinct()
-    labels = _cut(all_nodes.select("node", F.col("node").alias("label")))
-
-    while True:
-        # Smallest label among each node and its neighbours.
-        via = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        best = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of the label.
-        hop = best.alias("a").join(
-            best.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
-            F.col("a.label") == F.col("_n"),
-            "left",
-        )
-        nxt = _cut(hop.select("node", F.least(F.col("a.label"), F.coalesce("_l", "a.label")).alias("label")))
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            break
-
-    labels = labels.where(~F.col("node").startswith(HUB))
-    sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, labels["label"] == sizes["_c"]).select(
-        "node", F.col("label").alias("cluster"), "cluster_size"
-    )
+    links = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+    ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+    stars = _cut(links.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    before = None
+    while (state := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != before:
+        before, stars = state, _cut(_small_star(_large_star(stars)))
+
+    every = nodes.select("node").unionByName(ends).where(~F.col("node").startswith(HUB)).distinct()
+    labels = every.join(stars, F.col("node") == F.col("u"), "left").select("node", F.coalesce("v", "node").alias("cluster"))
+    # Most records are alone; only clusters with an edge need counting.
+    sizes = stars.where(~F.col("u").startswith(HUB)).groupBy(F.col("v").alias("_c")).agg((F.count("*") + 1).alias("_n"))
+    return labels.join(sizes, F.col("cluster") == F.col("_c"), "left").select(
+        "node", "cluster", F.coalesce("_n", F.lit(1)).cast("long").alias("cluster_size"))
 
 
 def carry_over_ids(stored: DataFrame | None, clusters: DataFrame, refresh: str) -> DataFrame:
