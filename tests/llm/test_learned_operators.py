@@ -1,5 +1,7 @@
 """Operators that learn, by their accuracy on held-out documents, and their results on odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,45 @@ def test_main_text(spark):
     assert all(f"{i} is only here" in got[i] and "seven" not in got[i] for i in (10, 11, 12))
 
 
+def test_main_text_of_mirrored_pages_and_hinting_names(spark):
+    """The pages are made up for the test."""
+    mirrored = "<html><body><p>" + " ".join(f"m{k}" for k in range(60)) + "</p></body></html>"
+    notice = "we use small files to remember what you chose on this site"
+    page = '<article><p class="notice-of-award">The award of {0} goes to {0}</p><p class="cookie-info">' + notice + "</p><p>Text {0}</p></article>"
+    rows = [(i, f"http://mirror/{i}", mirrored) for i in range(5)] + [(i, f"http://host/{i}", page.format(f"x{i}")) for i in range(10, 14)]
+    rows += [(20, "http://lone/1", page.format("y")), (20, "http://lone/1", page.format("y")), (None, None, mirrored)]
+    rows += [(30, "http://long/1", f"<article><p>{'long text ' * 200_000}</p></article>")]
+    pages = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id long, url string, html string, text string, host string")
+    got = main_text.extract_text(pages).collect()
+    texts = {r.page_id: r.text for r in got}
+    assert len(got) == len(rows) and texts[0] == texts[4] == texts[None] == " ".join(f"m{k}" for k in range(60))
+    assert texts[10] == "The award of x10 goes to x10\n\nText x10"
+    assert texts[20] == f"The award of y goes to y\n\n{notice}\n\nText y"
+    assert len(texts[30]) == 200_000 * 10 - 1
+    assert main_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_repeated_runs_equal_a_brute_force_search(spark):
+    draw = random.Random(3)
+    phrases = [[draw.choice("abc") for _ in range(draw.randint(5, 14))] for _ in range(6)]
+    frames = [
+        (f"h{i % 3}", i, i // 2, " ".join(w for _ in range(4) for w in [*draw.choice(phrases), draw.choice("xyz")])) for i in range(36)
+    ]
+    rows = main_text.suffixes(spark.createDataFrame(frames, "host string, page long, body long, frame string"))
+    runs = {r.page: set(r.runs) for r in main_text.runs_by_page(rows, main_text.repeated_runs(rows, 3)).collect()}
+    holders = {}
+    for host, _, body, frame in frames:
+        words = frame.split()
+        for i in range(len(words) - main_text.LONG + 1):
+            holders.setdefault((host, *words[i : i + main_text.LONG]), set()).add(body)
+    for host, page, _, frame in frames:
+        words, wanted = frame.split(), set()
+        for i in range(len(words) - main_text.LONG + 1):
+            if len(holders[host, *words[i : i + main_text.LONG]]) >= 3:
+                wanted.update(range(i, i + main_text.LONG))
+        assert set(main_text.covered_tokens(words, runs.get(page, set())).nonzero()[0]) == wanted
+
+
 def test_pipeline_stages_pass_on_the_columns_of_documents(spark, data_root, odd_documents):
     docs = odd_documents
     for name, stage in corpus_pipeline.STAGES:
