@@ -1,6 +1,7 @@
 """Operators that learn, by their accuracy on held-out documents, and their results on odd rows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,39 @@ def test_url_rules_and_verdicts(spark, corpus):
     assert queries.url_verdicts(spark, corpus).where("verdict is null").count() == 0
 
 
+def test_block_rates_count_every_labelled_url_by_its_exact_suffix(spark):
+    hosts = [(f"s{i % 7}.site{i % 1500}.{'com' if i % 3 else 'net'}", float(i % 5 == 0)) for i in range(6000)]
+    urls = [(i, f"http://{host}/{i}", host, "/", label) for i, (host, label) in enumerate(hosts)]
+    featured = url_filter.lexical_features(spark.createDataFrame(urls, "page_id long, url string, host string, path string, label double"))
+    tables = url_filter.block_rates(featured)
+    for name, size in url_filter.SUFFIXES.items():
+        labels = {}
+        for host, label in hosts:
+            labels.setdefault(".".join(host.split(".")[-size:]), []).append(label)
+        got = {r[0]: r[1] for r in tables[name].collect()}
+        assert got == {suffix: (sum(seen) + 1) / (len(seen) + 2) for suffix, seen in labels.items()}
+
+
+def test_odd_urls_get_verdicts(spark):
+    long = "http://long.example.com/" + "a/" * 200_000
+    urls = [long, long, "http://a.net/", "http://a.net/", None, "", "http://x.org/fr/", "http://only.info/?" + "&" * 50]
+    pages = spark.createDataFrame([(i // 2, u, "x", 1.0) for i, u in enumerate(urls)], "page_id long, url string, suffix string, label double")
+    got = url_filter.judge_urls(pages, queries.URL_RULES).collect()
+    assert len(got) == len(urls) and {r.verdict for r in got} <= {"allow", "block"}
+    assert len({r.verdict for r in got if r.host == "long.example.com"}) == 1
+
+
+def test_no_text_is_shuffled_by_its_language(spark, odd_documents):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = language_id.chosen_texts(odd_documents, 5, 20_000)
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(lang#\d+, draw#\d+", plan) and not re.search(r"hashpartitioning\(lang#\d+, \d+", plan)
+
+
 def test_main_text(spark):
     article = (
         '<html><head><title>t</title></head><body><nav><a>Menu</a></nav><article><h1>A &amp;amp; b</h1><p>One  <i>two</i>\n three'

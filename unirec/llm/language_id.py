@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unirec.llm.storage import stored
 from unirec.llm.text import row_slices, text_buffers, text_bytes
 
 HASHED_BITS = 16
@@ -176,14 +177,23 @@ class Labeller:
         return shares
 
 
-def training_texts(docs: DataFrame, per_language: int, longest: int) -> tuple[list[bytes], list[str]]:
-    """About ``per_language`` labelled texts of each language, chosen by hash, none over ``longest`` characters."""
-    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") <= longest)).select("doc_id", "lang", "text")
-    counts = usable.groupBy("lang").agg(F.count("*").alias("_all"))
-    chosen = (
-        usable.join(counts, "lang")
-        .where(F.pmod(F.xxhash64("doc_id", "text"), "_all") < per_language).select("text", "lang").toArrow()
+def chosen_texts(docs: DataFrame, per_language: int, longest: int) -> DataFrame:
+    """(text, lang): about ``per_language`` labelled texts of each language, chosen by hash.
+
+    The choice looks at languages and hashes alone and is stored; texts then meet the few chosen hashes, so no
+    text is ever moved by its language.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") <= longest)).select(
+        "lang", F.xxhash64("doc_id", "text").alias("draw"), "text"
     )
+    counts = stored(usable.groupBy("lang").agg(F.count("*").alias("texts")), "language-counts")
+    drawn = usable.select("lang", "draw").join(counts, "lang").where(F.pmod("draw", "texts") < per_language)
+    return usable.join(stored(drawn.select("lang", "draw"), "chosen-texts"), ["lang", "draw"], "left_semi").select("text", "lang")
+
+
+def training_texts(docs: DataFrame, per_language: int, longest: int) -> tuple[list[bytes], list[str]]:
+    """The chosen texts and their languages, none over ``longest`` characters."""
+    chosen = chosen_texts(docs, per_language, longest).toArrow()
     rows = sorted(zip(chosen.column("lang").to_pylist(), text_bytes(chosen.column("text").combine_chunks())))
     return [text for _, text in rows], [lang for lang, _ in rows]
 
@@ -193,7 +203,7 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame, per_language: int
 
     ``docs`` needs doc_id and text, ``learn_from`` also lang. ``per_language`` and ``longest`` bound the sample
     that the model is fitted on. Texts without letters, and all texts if nothing is labelled, are ``und`` with
-    score 0.
+    score 0. Repeated rows stay separate rows with equal results; an empty table gives an empty one.
     """
     texts, langs = training_texts(learn_from, per_language, longest)
     model = fit_languages(texts, langs) if any(t.split() for t in texts) else None

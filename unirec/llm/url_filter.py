@@ -1,8 +1,8 @@
 """URL filtering: host and path rules first, gradient-boosted trees on lexical features for the rest.
 
 The rules label part of the URLs. One half of those gives block rates per host suffix, the other half trains the
-trees, so a URL's own label never reaches its features. Suffixes are hashed into a fixed number of groups, which
-bounds the table of rates however many hosts there are.
+trees, so the label of a URL that trains never reaches its features. The rates count every URL of their half; only
+the rows that train the trees are a bounded sample.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from unirec.llm.storage import stored
 
-SUFFIX_GROUPS = 1024
+SUFFIXES = {"suffix": 1, "domain": 2}  # how many of the host's last labels each has
 FEATURES = (
     "url_length", "host_length", "path_length", "depth", "labels", "digit_ratio", "hyphens",
     "entropy", "parameters", "fragment", "secure", "suffix_rate", "domain_rate",
@@ -65,10 +65,6 @@ def character_entropy(text: Column) -> Column:
     return F.aggregate(bits, F.lit(0.0), lambda a, b: a + b)
 
 
-def suffix_group(labels: int) -> Column:
-    return F.pmod(F.xxhash64(F.substring_index("host", ".", -labels)), F.lit(SUFFIX_GROUPS)).cast("int")
-
-
 def lexical_features(urls: DataFrame) -> DataFrame:
     """Adds the features of the URL itself; a null URL counts as an empty one."""
     url, size = F.coalesce("url", F.lit("")), F.greatest(F.length(F.coalesce("url", F.lit(""))), F.lit(1))
@@ -84,15 +80,20 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "parameters": F.when(query != "", count(query, "&") + 1).otherwise(0),
         "fragment": F.contains(url, F.lit("#")), "secure": F.startswith(url, F.lit("https:")),
     }
-    groups = {"_suffix": suffix_group(1), "_domain": suffix_group(2)}
-    return urls.withColumns({k: v.cast("double") for k, v in columns.items()} | groups)
+    suffixes = {name: F.substring_index("host", ".", -labels) for name, labels in SUFFIXES.items()}
+    return urls.withColumns({k: v.cast("double") for k, v in columns.items()} | suffixes)
+
+
+def block_rates(labelled: DataFrame) -> dict[str, DataFrame]:
+    """For each kind of suffix a table of its smoothed block rates over all ``labelled`` URLs."""
+    rate = (F.sum("label") + 1) / (F.count("*") + 2)
+    return {name: stored(labelled.groupBy(name).agg(rate.alias(f"{name}_rate")), f"{name}-rates") for name in SUFFIXES}
 
 
-def with_block_rates(urls: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Adds smoothed block rates of the host's last label and last two labels, as seen in ``labelled``."""
-    for group, name in (("_suffix", "suffix_rate"), ("_domain", "domain_rate")):
-        rates = labelled.groupBy(group).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(name))
-        urls = urls.join(F.broadcast(rates), group, "left").fillna(0.5, [name])  # at most SUFFIX_GROUPS rows
+def with_block_rates(urls: DataFrame, rates: dict[str, DataFrame]) -> DataFrame:
+    """Adds the block rates of each URL's suffixes; an unknown suffix counts as undecided."""
+    for name, table in rates.items():
+        urls = urls.join(table, name, "left").fillna(0.5, [f"{name}_rate"])
     return urls
 
 
@@ -101,25 +102,27 @@ def judge_urls(pages: DataFrame, rules: list[Rule], max_labelled: int = 100_000)
 
     ``pages`` needs page_id and url. About ``max_labelled`` of the URLs that rules decide, chosen by hash, train
     the trees. If the rules give labels of one kind only, the other URLs get that verdict; without any they are
-    allowed.
+    allowed. Repeated rows stay separate rows with equal results; an empty table gives an empty one.
     """
     split = pages.select("page_id", "url").withColumns(split_url(F.col("url")))
     urls = stored(lexical_features(split).withColumn("_rule", matching_rule(rules)), "urls")
     labelled = urls.where("_rule is not null").withColumns(
         {"label": (F.col("_rule.verdict") == "block").cast("double"), "_draw": F.xxhash64("page_id", "url")}
     )
-    blocked, known = labelled.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
-    if 0 < blocked < known:
-        chosen = labelled.where(F.pmod("_draw", F.lit(known)) < max_labelled)
-        half = F.pmod(F.xxhash64("_draw"), F.lit(2))
-        rates = stored(chosen.where(half == 0).select("_suffix", "_domain", "label"), "url-labels")
+    trains = F.pmod(F.xxhash64(F.lit("half"), "url"), F.lit(2)) == 1
+    blocked, known, training = labelled.agg(
+        F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*"), F.count_if(trains)
+    ).first()
+    if 0 < blocked < known and training:
+        chosen = labelled.where(trains & (F.pmod("_draw", F.lit(training)) < max_labelled))
+        rates = block_rates(labelled.where(~trains))
         assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
         trees = GBTClassifier(maxIter=20, maxDepth=4, seed=7)
-        model = trees.fit(assemble(with_block_rates(chosen.where(half == 1), rates)).select("features", "label"))
+        model = trees.fit(assemble(with_block_rates(chosen, rates)).select("features", "label"))
         judged = model.transform(assemble(with_block_rates(urls, rates)))
         guess = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     else:
-        judged, guess = urls, F.lit("block" if blocked else "allow")
+        judged, guess = urls, F.lit("block" if 2 * blocked > known else "allow")
     return judged.select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),
         F.coalesce(F.col("_rule.verdict"), guess).alias("verdict"),
