@@ -252,6 +252,15 @@ def test_best_segmentations_equal_all_segmentations():
         assert len(want) == 1 or abs(gap - (want[0][0] - want[1][0])) < 1e-9
 
 
+def test_decoding_gives_every_text_back(spark, odd_documents, data_root):
+    vocabulary = segmentation.load_vocabulary()
+    checked = segmentation.encode_and_check(odd_documents, vocabulary)
+    assert [r.unchanged for r in checked.collect()] == [True] * odd_documents.count()
+    assert segmentation.encode_and_check(odd_documents.limit(0), vocabulary).count() == 0
+    whole = segmentation.encode_and_check(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"), vocabulary)
+    assert whole.where("not unchanged").count() == 0 < whole.count()
+
+
 def test_segmentation_round_trip(odd_documents):
     vocabulary = segmentation.load_vocabulary()
     tokens = segmentation.encode(odd_documents, vocabulary)

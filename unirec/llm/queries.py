@@ -53,8 +53,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document as vocabulary pieces: its best segmentation and how the next best ones differ."""
-    return segmentation.encode(table(spark, source_dir, "documents"), segmentation.load_vocabulary())
+    """Every document as vocabulary pieces: its best segmentation, how the next best ones differ, and whether the
+    pieces give its text back."""
+    return segmentation.encode_and_check(table(spark, source_dir, "documents"), segmentation.load_vocabulary())
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from unirec.llm.text import row_slices, text_buffers
 
@@ -252,12 +253,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3, keys: tuple[str,
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keys`` and the ``text`` that ``ids`` stand for; no ids give an empty text."""
-    raw = vocabulary.raw
+    raw = pa.array(vocabulary.raw, pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([raw[i] for i in ids or ()])[1:].decode() for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pa.array(texts, pa.string())], names=[*keys, "text"])
+            ids = batch.column("ids")
+            pieces = pa.ListArray.from_arrays(ids.offsets, raw.take(ids.values))
+            texts = pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), texts], names=[*keys, "text"])
 
     kinds = dict(tokens.dtypes)
-    return tokens.select(*keys, "ids").mapInArrow(run, ", ".join([f"`{k}` {kinds[k]}" for k in keys] + ["text string"]))
+    columns = dict.fromkeys([*keys, "ids"])
+    return tokens.select(*columns).mapInArrow(run, ", ".join([f"`{k}` {kinds[k]}" for k in keys] + ["text string"]))
+
+
+def encode_and_check(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
+    """``encode`` by doc_id, with ``unchanged``: whether decoding the ids gives the text back, null as an empty one.
+
+    An empty table gives an empty one.
+    """
+    known = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    tokens = encode(known, vocabulary, n, ("doc_id", "digest"))
+    decoded = decode(tokens, vocabulary, tuple(tokens.columns))
+    return decoded.withColumn("unchanged", F.xxhash64("text") == F.col("digest")).drop("digest", "text")
