@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from unirec.llm.text import row_slices, text_buffers
 
@@ -222,6 +221,31 @@ def remembered(vocabulary: Vocabulary, n: int) -> Segmenter:
     return _SEGMENTERS[key]
 
 
+def encoded_batches(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, n: int, keys: tuple[str, ...]
+) -> Iterator[pa.RecordBatch]:
+    segmenter = remembered(vocabulary, n)
+    for batch in batches:
+        for start, stop in row_slices(text_buffers(batch.column("text"))[0], SLICE):
+            part = batch.slice(start, stop - start)
+            results = [segmenter.text(t) for t in pc.fill_null(part.column("text"), "").to_pylist()]
+            sizes = np.array([len(r[0]) // 4 for r in results], np.int32)
+            ids = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
+                pa.array(np.frombuffer(b"".join([r[0] for r in results]), np.int32)),
+            )
+            scores, others = pa.array([r[1] for r in results], pa.float64()), pa.array([r[2] for r in results], _OTHERS)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(k) for k in keys), pa.array(sizes), scores, ids, others],
+                names=[*keys, "n_tokens", "score", "ids", "others"],
+            )
+
+
+def decoded_texts(ids: pa.ListArray, raw: pa.BinaryArray) -> pa.StringArray:
+    pieces = pa.ListArray.from_arrays(ids.offsets, raw.take(ids.values))
+    return pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keys`` and per document n_tokens, score and ids of its best segmentation and up to ``n - 1`` others.
 
@@ -230,21 +254,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3, keys: tuple[str,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = remembered(vocabulary, n)
-        for batch in batches:
-            for start, stop in row_slices(text_buffers(batch.column("text"))[0], SLICE):
-                part = batch.slice(start, stop - start)
-                results = [segmenter.text(t) for t in pc.fill_null(part.column("text"), "").to_pylist()]
-                sizes = np.array([len(r[0]) // 4 for r in results], np.int32)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
-                    pa.array(np.frombuffer(b"".join([r[0] for r in results]), np.int32)),
-                )
-                scores, others = pa.array([r[1] for r in results], pa.float64()), pa.array([r[2] for r in results], _OTHERS)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(k) for k in keys), pa.array(sizes), scores, ids, others],
-                    names=[*keys, "n_tokens", "score", "ids", "others"],
-                )
+        return encoded_batches(batches, vocabulary, n, keys)
 
     kinds = dict(docs.dtypes)
     schema = ", ".join([f"`{k}` {kinds[k]}" for k in keys] + [RESULT])
@@ -257,9 +267,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, keys: tuple[str, ...] = ("
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            pieces = pa.ListArray.from_arrays(ids.offsets, raw.take(ids.values))
-            texts = pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
+            texts = decoded_texts(batch.column("ids"), raw)
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), texts], names=[*keys, "text"])
 
     kinds = dict(tokens.dtypes)
@@ -272,7 +280,13 @@ def encode_and_check(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> Dat
 
     An empty table gives an empty one.
     """
-    known = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
-    tokens = encode(known, vocabulary, n, ("doc_id", "digest"))
-    decoded = decode(tokens, vocabulary, tuple(tokens.columns))
-    return decoded.withColumn("unchanged", F.xxhash64("text") == F.col("digest")).drop("digest", "text")
+    raw = pa.array(vocabulary.raw, pa.binary())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encoded_batches(batches, vocabulary, n, ("doc_id", "text")):
+            same = pc.equal(decoded_texts(batch.column("ids"), raw), pc.fill_null(batch.column("text"), ""))
+            columns = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), same], names=[*columns, "unchanged"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {RESULT}, unchanged boolean")
