@@ -1,4 +1,4 @@
-"""Coordinates as text keys."""
+"""Coordinates as text keys, and distances between them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from unirec.functions._cols import ColumnOrName, as_col
 
+EARTH_RADIUS_M = 6371008.8
+
 
 def plain_decimal_text(c: ColumnOrName) -> Column:
     """Shortest plain decimal text of a double, with no exponent and no trailing ``.0``.
@@ -31,3 +33,11 @@ def geo_key(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     separator collide (``1.2`` + ``34.5`` equals ``1.23`` + ``4.5``).
     """
     return F.concat(plain_decimal_text(lat), plain_decimal_text(lon))
+
+
+def great_circle_m(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
+    """Metres between two points in degrees on a sphere; swapping the points changes no bit of the result."""
+    a, b = F.radians(as_col(lat1)), F.radians(as_col(lat2))
+    half_lat, half_lon = (b - a) / 2, F.radians(as_col(lon2) - as_col(lon1)) / 2
+    chord = F.pow(F.sin(half_lat), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))

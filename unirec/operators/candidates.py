@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from unirec.functions import digits_only_tax_id
+from unirec.functions.geo import EARTH_RADIUS_M, great_circle_m
 
-EARTH_RADIUS_M = 6371008.8
 TAX_ID_DIGITS = 14
 
 
@@ -65,10 +65,7 @@ def nearby_listing_candidates(
     pairs = stores.select(*cube, "slug", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).join(
         listings.select(*cube, "cid", "latitude", "longitude"), cube
     )
-    lat1, lat2 = F.radians("lat"), F.radians("latitude")
-    half_lat, half_lon = (lat2 - lat1) / 2, F.radians(F.col("longitude") - F.col("lon")) / 2
-    chord = F.pow(F.sin(half_lat), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(half_lon), 2)
-    near = pairs.withColumn("distance_m", 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))))
+    near = pairs.withColumn("distance_m", great_circle_m("lat", "lon", "latitude", "longitude"))
     taken = held.select(F.col("google_cid").alias("cid")).distinct().withColumn("taken", F.lit(True))
     return near.where(F.col("distance_m") <= within_m).join(taken, "cid", "left").select(
         "slug", "cid", "distance_m", F.coalesce("taken", F.lit(False)).alias("taken")
