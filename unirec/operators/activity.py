@@ -41,40 +41,44 @@ def predict_activity(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """
     stores = delivery.select("slug", _traits(delivery).alias("traits")).join(known, "slug", "left")
     codes = known.where("known_code IS NOT NULL").groupBy(F.col("known_code").alias("code")).agg(F.count("*").alias("n_code"))
-    # One row, as long as the list of activity codes.
+    # One row; its list and the table of codes are at most as long as the official list of activities.
     totals = codes.agg(
-        F.sum("n_code").alias("n_all"), F.map_from_entries(F.collect_list(F.struct("code", "n_code"))).alias("sizes"),
+        F.sum("n_code").alias("n_all"),
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("n_code")).alias("n"), "code"))), 1, 2).alias("common"),
     )
     traits = stores.select("slug", "known_code", F.explode("traits").alias("trait"))
     counted = traits.where("known_code IS NOT NULL").groupBy("trait", F.col("known_code").alias("code")).agg(F.count("*").alias("n"))
     by_trait = counted.groupBy("trait").agg(F.sum("n").alias("n_trait"), F.collect_list(F.struct("code", "n")).alias("codes"))
+    by_trait = by_trait.crossJoin(F.broadcast(totals.select("n_all")))
 
     own = F.col("known_code").isNotNull().cast("int")
     seen = traits.join(by_trait, "trait").withColumn("n_trait", F.col("n_trait") - own).where("n_trait > 0")
-    seen = seen.withColumn("n_seen", F.count("*").over(Window.partitionBy("slug")))
     same = F.coalesce((F.col("code") == F.col("known_code")).cast("int"), F.lit(0))
     # How much more often the trait goes with the code than with stores at large.
     lift = F.log1p((F.col("n") - same) * (F.col("n_all") - own) / (SMOOTHING * F.col("n_trait")))
+    # One more row for each trait, without a code, counts the traits.
+    entries = F.concat("codes", F.array(F.struct(F.lit("").alias("code"), F.lit(0).cast("long").alias("n"))))
     shared = (
-        seen.select("slug", "known_code", "n_trait", "n_seen", F.inline("codes")).where(F.col("n") > same)
-        .crossJoin(F.broadcast(totals.select("n_all"))).select("slug", "code", "n_seen", lift.alias("lift"))
+        seen.select("slug", "known_code", "n_trait", "n_all", F.inline(entries))
+        .where((F.col("n") > same) | (F.col("code") == "")).select("slug", "code", lift.alias("lift"))
     )
     # Without the store's own code, the commonest is one of the two commonest of all.
     others = F.transform("common", lambda x: F.struct(
         (x["n"] + F.coalesce((x["code"] == F.col("known_code")).cast("int"), F.lit(0))).alias("n"), x["code"].alias("code")))
     common = stores.select("slug", "known_code").crossJoin(F.broadcast(totals.select("common"))).select(
-        "slug", F.array_min(others)["code"].alias("code"), F.lit(0).cast("long").alias("n_seen"), F.lit(0.0).alias("lift")
+        "slug", F.array_min(others)["code"].alias("code"), F.lit(0.0).alias("lift")
     )
-    evidence = shared.unionByName(common).groupBy("slug", "code").agg(F.sum("lift").alias("lift"), F.max("n_seen").alias("n_seen"))
-    evidence = evidence.withColumn("n_seen", F.max("n_seen").over(Window.partitionBy("slug")))
-    left = F.col("sizes")[F.col("code")] - same
-    score = F.log(left) + F.col("lift") - F.col("n_seen") * F.log1p(left / SMOOTHING)
+    evidence = shared.unionByName(common).groupBy("slug", "code").agg(F.sum("lift").alias("lift"), F.count("*").alias("n"))
+    seen_traits = F.max(F.when(F.col("code") == "", F.col("n"))).over(Window.partitionBy("slug"))
+    evidence = evidence.withColumn("n_seen", F.coalesce(seen_traits, F.lit(0)))
+    left = F.col("n_code") - same
+    score = F.log("left") + F.col("lift") - F.col("n_seen") * F.log1p(F.col("left") / SMOOTHING)
     scored = (
-        evidence.join(known, "slug").crossJoin(F.broadcast(totals.select("sizes"))).withColumn("left", left).where("left > 0")
-        .groupBy("slug").agg(F.array_sort(F.collect_list(F.struct((-score).alias("cost"), "code"))).alias("ranked"))
+        evidence.join(known, "slug").join(F.broadcast(codes), "code").withColumn("left", left).where("left > 0")
+        .withColumn("score", score).withColumn("highest", F.max("score").over(Window.partitionBy("slug")))
+    )
+    chosen = scored.groupBy("slug").agg(
+        F.min(F.struct(-F.col("score"), "code"))["code"].alias("predicted_code"),
+        (1 / F.sum(F.exp(F.col("score") - F.col("highest")))).alias("probability"),
     )
-    best = F.col("ranked")[0]
-    total = F.aggregate("ranked", F.lit(0.0), lambda sum_, x: sum_ + F.exp(best["cost"] - x["cost"]))
-    chosen = scored.select("slug", best["code"].alias("predicted_code"), (1 / total).alias("probability"))
     return stores.select("slug", "known_code").join(chosen, "slug", "left")
