@@ -158,6 +158,21 @@ def test_own_code_never_tells_the_prediction(spark):
     assert alone["s0"] == (None, None) and all(alone[f"s{i}"] == ("1", 1.0) for i in range(1, 7))
 
 
+def test_codes_of_a_store_are_never_rows_and_rare_traits_count_alike(spark, monkeypatch):
+    names = ["Pizza Um", "Pizza Dois", "Pizza Um", "Bar Um", "Bar Dois", None, "Novo"]
+    delivery = spark.createDataFrame(
+        [(f"s{i}", n, "FOOD", 1.0, 2.0) for i, n in enumerate(names)],
+        "slug string, name string, category string, latitude double, longitude double")
+    known = spark.createDataFrame([(f"s{i}", c) for i, c in enumerate("112233")], "slug string, known_code string")
+    results = []
+    for common in (0, 2, 5000):
+        monkeypatch.setattr(activity, "COMMON_TRAITS", common)
+        found = activity.predict_activity(delivery, known)
+        assert "inline(" not in found._jdf.queryExecution().executedPlan().toString()
+        results.append({r.slug: (r.predicted_code, round(r.probability, 9)) for r in found.collect()})
+    assert len(results[0]) == 7 and results[0] == results[1] == results[2]
+
+
 def test_activity_is_predicted_better_than_by_the_commonest_code(spark, sf001):
     rows = enrichment.predict_store_activity(spark, sf001).collect()
     known = [r for r in rows if r.known_code]

@@ -6,7 +6,11 @@ every count before it is judged, so each prediction is one for an unseen store a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unirec.operators.candidates import folded_names
@@ -14,6 +18,8 @@ from unirec.operators.linkage import stores_with_registry
 
 # Weight of the overall share of a trait beside its counts within a code.
 SMOOTHING = 1.0
+# Traits whose counts every task holds: 5,000 with 200 codes each take 16 MB.
+COMMON_TRAITS = 5000
 
 
 def known_activities(delivery: DataFrame, registry: DataFrame, activity_codes: DataFrame) -> DataFrame:
@@ -33,52 +39,67 @@ def _traits(delivery: DataFrame) -> Column:
     return F.array_distinct(F.array_compact(F.concat(F.coalesce(words, F.array()), F.array(category, point))))
 
 
+def _judge(own: str | None, seen: list[tuple], codes: list[str], n_code: np.ndarray) -> tuple[str | None, float | None]:
+    """The best code for a store and its probability; ``seen`` has (stores, code numbers, stores by code) per trait.
+
+    ``own``, the store's known code, is taken out of all counts first.
+    """
+    left, known = n_code.copy(), int(own is not None)
+    at = codes.index(own) if known else -1
+    left[at] -= known
+    if not left.any():
+        return None, None
+    lift, shared, n_seen = np.zeros(len(codes)), np.zeros(len(codes), bool), 0
+    for n_trait, numbers, counts in seen:
+        if n_trait > known:
+            n_seen += 1
+            others = counts - (numbers == at) if known else counts
+            # How much more often the trait goes with the code than with stores at large.
+            lift[numbers] += np.log1p(others * ((n_code.sum() - known) / (SMOOTHING * (n_trait - known))))
+            shared[numbers[others > 0]] = True
+    shared[left.argmax()] = True
+    found = np.nonzero(shared)[0]
+    score = np.log(left[found]) + lift[found] - n_seen * np.log1p(left[found] / SMOOTHING)
+    return codes[found[score.argmax()]], float(1 / np.exp(score - score.max()).sum())
+
+
 def predict_activity(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """(slug, known_code, predicted_code, probability) for every store; ``known`` is :func:`known_activities`.
 
     A store is compared with the codes of other stores that share a trait with it, and with their commonest code. Both
     results are NULL only if no other store has a known code.
+
+    The counts of the ``COMMON_TRAITS`` traits that would take most room go to every task. Those of rarer traits, which
+    have few codes, go to the stores that show them. So a store is judged in one place, and its codes are never rows.
     """
     stores = delivery.select("slug", _traits(delivery).alias("traits")).join(known, "slug", "left")
-    codes = known.where("known_code IS NOT NULL").groupBy(F.col("known_code").alias("code")).agg(F.count("*").alias("n_code"))
-    # One row; its list and the table of codes are at most as long as the official list of activities.
-    totals = codes.agg(
-        F.sum("n_code").alias("n_all"),
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("n_code")).alias("n"), "code"))), 1, 2).alias("common"),
-    )
+    # At most as long as the official list of activities.
+    totals = known.where("known_code IS NOT NULL").groupBy("known_code").count().orderBy("known_code").collect()
+    codes, n_code = [r[0] for r in totals], np.array([r[1] for r in totals], float)
+    number = F.array_position(F.lit(codes) if codes else F.array().cast("array<string>"), F.col("known_code")).cast("int") - 1
+
     traits = stores.select("slug", "known_code", F.explode("traits").alias("trait"))
-    counted = traits.where("known_code IS NOT NULL").groupBy("trait", F.col("known_code").alias("code")).agg(F.count("*").alias("n"))
-    by_trait = counted.groupBy("trait").agg(F.sum("n").alias("n_trait"), F.collect_list(F.struct("code", "n")).alias("codes"))
-    by_trait = by_trait.crossJoin(F.broadcast(totals.select("n_all")))
-
-    own = F.col("known_code").isNotNull().cast("int")
-    seen = traits.join(by_trait, "trait").withColumn("n_trait", F.col("n_trait") - own).where("n_trait > 0")
-    same = F.coalesce((F.col("code") == F.col("known_code")).cast("int"), F.lit(0))
-    # How much more often the trait goes with the code than with stores at large.
-    lift = F.log1p((F.col("n") - same) * (F.col("n_all") - own) / (SMOOTHING * F.col("n_trait")))
-    # One more row for each trait, without a code, counts the traits.
-    entries = F.concat("codes", F.array(F.struct(F.lit("").alias("code"), F.lit(0).cast("long").alias("n"))))
-    shared = (
-        seen.select("slug", "known_code", "n_trait", "n_all", F.inline(entries))
-        .where((F.col("n") > same) | (F.col("code") == "")).select("slug", "code", lift.alias("lift"))
-    )
-    # Without the store's own code, the commonest is one of the two commonest of all.
-    others = F.transform("common", lambda x: F.struct(
-        (x["n"] + F.coalesce((x["code"] == F.col("known_code")).cast("int"), F.lit(0))).alias("n"), x["code"].alias("code")))
-    common = stores.select("slug", "known_code").crossJoin(F.broadcast(totals.select("common"))).select(
-        "slug", F.array_min(others)["code"].alias("code"), F.lit(0.0).alias("lift")
-    )
-    evidence = shared.unionByName(common).groupBy("slug", "code").agg(F.sum("lift").alias("lift"), F.count("*").alias("n"))
-    seen_traits = F.max(F.when(F.col("code") == "", F.col("n"))).over(Window.partitionBy("slug"))
-    evidence = evidence.withColumn("n_seen", F.coalesce(seen_traits, F.lit(0)))
-    left = F.col("n_code") - same
-    score = F.log("left") + F.col("lift") - F.col("n_seen") * F.log1p(F.col("left") / SMOOTHING)
-    scored = (
-        evidence.join(known, "slug").join(F.broadcast(codes), "code").withColumn("left", left).where("left > 0")
-        .withColumn("score", score).withColumn("highest", F.max("score").over(Window.partitionBy("slug")))
-    )
-    chosen = scored.groupBy("slug").agg(
-        F.min(F.struct(-F.col("score"), "code"))["code"].alias("predicted_code"),
-        (1 / F.sum(F.exp(F.col("score") - F.col("highest")))).alias("probability"),
-    )
-    return stores.select("slug", "known_code").join(chosen, "slug", "left")
+    counted = traits.where("known_code IS NOT NULL").groupBy("trait", number.alias("number")).agg(F.count("*").alias("n"))
+    by_trait = counted.groupBy("trait").agg(
+        F.sum("n").alias("n_trait"), F.collect_list("number").alias("numbers"), F.collect_list("n").alias("counts"))
+    most = by_trait.orderBy(F.desc(F.col("n_trait") * F.size("numbers")), "trait").limit(COMMON_TRAITS).collect()
+    common = {r.trait: (r.n_trait, np.array(r.numbers), np.array(r.counts, float)) for r in most}
+
+    listed = delivery.sparkSession.createDataFrame([(t,) for t in common], "trait string")
+    rare = traits.join(by_trait.join(F.broadcast(listed), "trait", "left_anti"), "trait").groupBy("slug").agg(
+        F.collect_list(F.struct("trait", "n_trait", "numbers", "counts")).alias("rare"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own, shown, few in zip(*(batch.column(c).to_pylist() for c in ("known_code", "traits", "rare"))):
+                counts = {r["trait"]: (r["n_trait"], np.array(r["numbers"]), np.array(r["counts"], float)) for r in few or ()}
+                seen = [common.get(t) or counts.get(t) for t in shown]
+                found.append(_judge(own, [x for x in seen if x], codes, n_code))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("slug"), batch.column("known_code"),
+                pa.array([code for code, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64()),
+            ], names=["slug", "known_code", "predicted_code", "probability"])
+
+    return stores.join(rare, "slug", "left").select("slug", "known_code", "traits", "rare").mapInArrow(
+        judge, "slug string, known_code string, predicted_code string, probability double")
