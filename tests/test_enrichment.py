@@ -1,5 +1,6 @@
 """Positions, competitors, activities, agreement and one listing per store, against plain versions in Python."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -138,6 +139,16 @@ def test_equal_pairs_are_kept_in_order(spark):
     assert assignment.best_first(df.limit(0)).count() == 0
 
 
+def test_a_store_meets_few_others_in_a_large_town(spark, monkeypatch):
+    draw = random.Random(5)
+    town = [(f"s{i}", "FOOD", -23.5 + draw.random() / 10, -46.6 + draw.random() / 10) for i in range(3000)]
+    met, find = [], positions.points_in_reach
+    monkeypatch.setattr(positions, "points_in_reach", lambda points: met.append(find(points)) or met[0])
+    found = positions.nearest_competitors(spark.createDataFrame(town, "slug string, category string, latitude double, longitude double"))
+    assert found.where("distance_m > 0").count() == 3000
+    assert met[0].count() < 30 * 3000
+
+
 def test_own_code_never_tells_the_prediction(spark):
     names = ["Pizza Um", "Pizza Dois", "Pizza Um", "Bar Um", "Bar Dois", None, "Novo"]
     codes = ["1", "1", "2", "2", "3", "3", None]
