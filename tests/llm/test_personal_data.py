@@ -98,6 +98,21 @@ def test_tagger_finds_unusual_forms_on_held_out_texts(spark, corpus, odd_documen
     hits = Counter(want[0] for spans, (_, want) in zip(added, unusual) if any(k == want[0] and a < want[2] and want[1] < b for k, a, b in spans))
     assert all(hits[kind] > 40 for kind in pd.KINDS), hits  # of 50 each
     assert not any(added[len(unusual) :])
+    spelt = [(f"please write to {name} (at) {host} (dot) org if you have questions", len(name) + len(host) + 16) for name in ("ann", "maria.lopez", "kim") for host in ("web", "company", "post")]
+    found = pd.tagged_spans([t for t, _ in spelt], tagger)
+    exact = sum(("email", 16, 16 + size) in pd.all_spans(t, more)[1] for (t, size), more in zip(spelt, found))
+    assert exact >= 7, exact  # of 9
+
+
+def test_every_window_that_can_hold_a_span_is_read():
+    plain = "nobody is at home and the dot is at the end. " * 10
+    assert len(pd.window_starts(plain)) == 0
+    for span in ("ann (at) web (dot) org", "ann[at]web.org", "ann at web dot org", "ann@web", "4"):
+        text = plain + span + " " + plain
+        at = len(plain) + len(span) // 3
+        assert {at // 48 * 48, at // 48 * 48 - 48} <= set(pd.window_starts(text))
+    cut = "mail ann (at) web (dot) example (dot) org today"
+    assert pd.all_spans(cut, [("email", 6, 24)])[1] == [("email", 5, 41)]
 
 
 def test_spans_of_documents(spark, corpus, documents, odd_documents):
