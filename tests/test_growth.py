@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from unirec.operators.clusters import connected_components
 from unirec.operators.linkage import left_join_spread
 from unirec.operators.sampling import bernoulli_sample
+from unirec.operators import consolidation
 from unirec.plans import jobs
+from unirec.plans.context import LINKING, SourceBuild
 from unirec.sources.extracts import PLACES, SOURCES
 from unirec.sources.warehouse import Warehouse
 from unirec.streaming import stream_dedup_listings
@@ -74,3 +76,15 @@ def test_selected_layers_build_missing_raw_tables_and_keep_complete_ones(spark,
     version = warehouse.committed("raw", "snapshot_place_listings")["version"]
     assert jobs.refresh_selected_layers(spark, source).drop("reported_at").collect() == first
     assert warehouse.committed("raw", "snapshot_place_listings")["version"] == version
+
+
+def test_link_reports_store_only_the_columns_that_decide_links(spark, odd, monkeypatch):
+    written = {}
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda self, df, layer, name, *a: written.update({name: df.columns}) or write(self, df, layer, name, *a))
+    full = SourceBuild(spark, odd)
+    for variant, job in ((consolidation.LOSSLESS, jobs.company_links_lossless), (consolidation.ONE_PLACE, jobs.company_links_one_place)):
+        got, want = job(spark, odd), consolidation.company_links(full.records(variant, stored=False))
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert {name: tuple(columns) for name, columns in written.items()} == {
+        f"clean_{SOURCES[origin].table}": columns for origin, columns in LINKING.items()}
