@@ -86,5 +86,6 @@ def test_link_reports_store_only_the_columns_that_decide_links(spark, odd, monke
     for variant, job in ((consolidation.LOSSLESS, jobs.company_links_lossless), (consolidation.ONE_PLACE, jobs.company_links_one_place)):
         got, want = job(spark, odd), consolidation.company_links(full.records(variant, stored=False))
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
-    assert {name: tuple(columns) for name, columns in written.items()} == {
+    jobs.places_bridge(spark, odd)
+    assert {name: tuple(columns) for name, columns in written.items() if name != "places_bridge"} == {
         f"clean_{SOURCES[origin].table}": columns for origin, columns in LINKING.items()}
