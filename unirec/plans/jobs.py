@@ -265,8 +265,9 @@ def coverage_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records left alone by the consolidation, per source and city: a manual-linking worklist."""
-    b = SourceBuild.for_report(spark, source_dir)
-    recs = b.link_rows()
+    b = SourceBuild.for_report(spark, source_dir, links_only=True)
+    # Stored, since each of the three sources is looked up in them.
+    recs = b.warehouse.write(b.link_rows().select("sk_ifood", "sk_google", "sk_rfb"), "silver", "linked_keys")
     p, d, r = b.stored_silver_inputs
     return R.unmatched_by_source(recs, p, d, r)
 
