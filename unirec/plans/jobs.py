@@ -458,7 +458,7 @@ def _clusters(b: SourceBuild) -> DataFrame:
 
 def transitive_company_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected components of all exact links: one row per record with its cluster."""
-    found = _clusters(SourceBuild.for_report(spark, source_dir))
+    found = _clusters(SourceBuild.for_report(spark, source_dir, links_only=True))
     return Warehouse.for_sources(spark, source_dir).write(found, "gold", "company_clusters")
 
 
@@ -473,7 +473,7 @@ def stable_company_ids(
     wh = warehouse or Warehouse.for_sources(spark, source_dir)
     refreshes = len(wh.history("gold", "company_ids"))
     stored = wh.read("gold", "company_ids") if refreshes else None
-    clusters = _clusters(SourceBuild.for_report(spark, source_dir, before=before))
+    clusters = _clusters(SourceBuild.for_report(spark, source_dir, before=before, links_only=True))
     return wh.write(K.carry_over_ids(stored, clusters, str(refreshes + 1)), "gold", "company_ids")
 
 
