@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from unirec.operators.clusters import connected_components
 from unirec.operators.linkage import left_join_spread
 from unirec.operators.sampling import bernoulli_sample
-from unirec.operators import consolidation
+from unirec.operators import clusters, consolidation
 from unirec.plans import jobs
 from unirec.plans.context import LINKING, SourceBuild
 from unirec.sources.extracts import PLACES, SOURCES
@@ -89,3 +89,13 @@ def test_link_reports_store_only_the_columns_that_decide_links(spark, odd, monke
     jobs.places_bridge(spark, odd)
     assert {name: tuple(columns) for name, columns in written.items() if name != "places_bridge"} == {
         f"clean_{SOURCES[origin].table}": columns for origin, columns in LINKING.items()}
+
+
+def test_records_leave_the_graph_before_stars_are_made(spark, monkeypatch):
+    held = []
+    cut = clusters._cut
+    monkeypatch.setattr(clusters, "_cut", lambda df: held.append(cut(df)) or held[-1])
+    pairs = [(f"r{i:03}", f"{clusters.HUB}{i % 9}") for i in range(500)] + [(f"r{i:03}", f"{clusters.HUB}{i + 1}") for i in range(8)]
+    found = connected_components(spark.createDataFrame([("r000",)], "node string"), spark.createDataFrame(pairs, "src string, dst string"))
+    assert {(r.cluster, r.cluster_size) for r in found.collect()} == {("r000", 500)}
+    assert sum(df.count() > 10 for df in held) <= 3  # the links, those of the first peeling and the final roots

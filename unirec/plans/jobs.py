@@ -445,7 +445,7 @@ def _clusters(b: SourceBuild) -> DataFrame:
         node("ifood", "s_slug"), F.concat(F.lit("rfb:"), F.col("r_sk_rfb")).alias("dst"),
         F.col("r_street_name").alias("street_name"), F.col("r_street_number").alias("street_number"),
     )
-    best = L.best_registry_match_per_orphan_place(L.best_registry_match(L.orphan_places(L.places_with_usage(d, p)), r))
+    best = L.best_registry_match_per_orphan_place(L.best_registry_match(L.places_without_store(d, p), r))
     edges = (
         registered.select(F.col("node").alias("src"), "dst")
         .unionByName(K.edges_through_hubs(stores, listings, ["latitude", "longitude"]))
