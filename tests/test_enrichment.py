@@ -213,3 +213,11 @@ def test_agreement_equals_a_count_over_linked_pairs(spark, folder, cleaned):
             both = [(x[c], y[c]) for x, y in records if x[c] and y[c]]
             want = (len(records), len(both), sum(x == y for x, y in both), sum(fold_name(x) == fold_name(y) for x, y in both))
             assert got[pair, c] == want
+
+
+def test_records_meet_in_one_join(spark):
+    """Names come along with the records, so that neither is fetched again by id."""
+    stores = spark.createDataFrame([("s", "Pão Bom", 1.0, 1.0, "R. A", "1", "VILA")], "slug string, name string, latitude double, longitude double, street_name string, street_number string, city string")
+    found = assignment.similar_neighbours(stores, stores.withColumnRenamed("slug", "cid"))
+    assert [tuple(r) for r in found.collect()] == [("s", "s", 1.0)]
+    assert len(re.findall("Join Inner, .*=", found._jdf.queryExecution().optimizedPlan().toString())) == 1

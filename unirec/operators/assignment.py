@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from unirec.operators.candidates import folded_names
 from unirec.operators.clusters import connected_components
-from unirec.operators.similarity import prefix_tokens
+from unirec.operators.similarity import join_similar
 
 LEAST_SIMILARITY = 0.5
 
@@ -27,9 +27,9 @@ def _by_building(df: DataFrame, key: str) -> DataFrame:
     parts = ("street_name", "street_number", "city")
     located = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), point)
     addressed = F.when(F.expr(" AND ".join(f"{c} <> ''" for c in parts)), F.to_json(F.struct(*parts)))
-    named = df.where("name IS NOT NULL").withColumn("folded", folded_names("name")).withColumn("_tokens", words)
-    return named.where("size(_tokens) > 0").select(
-        F.col(key).alias("_id"), "_tokens", F.explode(F.array_compact(F.array(located, addressed))).alias("_postal")
+    named = df.where("name IS NOT NULL").withColumn("folded", folded_names("name")).withColumn("tokens", words)
+    return named.where("size(tokens) > 0").select(
+        key, "tokens", F.explode(F.array_compact(F.array(located, addressed))).alias("building")
     )
 
 
@@ -39,17 +39,7 @@ def similar_neighbours(delivery: DataFrame, places: DataFrame, threshold: float
     Only records that share one of the rarer words of their names meet, which loses no pair (prefix filtering).
     """
     stores, listings = _by_building(delivery, "slug"), _by_building(places, "cid")
-    words = stores.select(F.explode("_tokens").alias("token")).unionByName(listings.select(F.explode("_tokens").alias("token")))
-    frequency = words.groupBy("token").agg(F.count("*").alias("df"))
-
-    def side(df: DataFrame, key: str, tokens: str) -> DataFrame:
-        rare = prefix_tokens(df, frequency, threshold)
-        return rare.join(df, ["_id", "_postal"]).select("_postal", "token", F.col("_id").alias(key), F.col("_tokens").alias(tokens))
-
-    pairs = side(stores, "slug", "a").join(side(listings, "cid", "b"), ["_postal", "token"])
-    shared = F.size(F.array_intersect("a", "b"))
-    similarity = shared.cast("double") / (F.size("a") + F.size("b") - shared)
-    return pairs.select("slug", "cid", similarity.alias("similarity")).where(F.col("similarity") >= threshold).distinct()
+    return join_similar(stores, listings, threshold, "building").select("slug", "cid", "similarity").distinct()
 
 
 def best_first(pairs: DataFrame) -> DataFrame:
