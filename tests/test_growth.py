@@ -99,3 +99,11 @@ def test_records_leave_the_graph_before_stars_are_made(spark, monkeypatch):
     found = connected_components(spark.createDataFrame([("r000",)], "node string"), spark.createDataFrame(pairs, "src string, dst string"))
     assert {(r.cluster, r.cluster_size) for r in found.collect()} == {("r000", 500)}
     assert sum(df.count() > 10 for df in held) <= 3  # the links, those of the first peeling and the final roots
+
+
+def test_id_churn_stores_only_the_columns_that_decide_links(spark, odd, monkeypatch):
+    written = []
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda self, df, *a: written.append(tuple(df.columns)) or write(self, df, *a))
+    jobs.company_id_churn(spark, odd)
+    assert written == 2 * list(LINKING.values())

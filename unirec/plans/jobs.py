@@ -410,8 +410,7 @@ MID_YEAR = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 def company_id_churn(spark: SparkSession, source_dir: str, before: datetime = MID_YEAR) -> DataFrame:
     """Company ids that appear or disappear between the state before ``before`` and now."""
-    old = C.company_links(SourceBuild(spark, source_dir, before=before).records(stored=False))
-    new = C.company_links(SourceBuild(spark, source_dir).records(stored=False))
+    old, new = (C.company_links(SourceBuild.for_report(spark, source_dir, t, links_only=True).link_rows()) for t in (before, None))
     return R.company_id_churn(old, new)
 
 
